@@ -12,7 +12,17 @@ from collections import Counter
 
 import duckdb
 
-FLOAT_DIGITS = 6
+REL_TOL = 1e-9
+
+
+class Approx(float):
+    """A float that sorts normally but compares with a relative tolerance."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=REL_TOL, abs_tol=1e-12)
+
+    def __hash__(self):
+        return 0
 
 
 def _norm(value):
@@ -23,9 +33,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, FLOAT_DIGITS)
+        return Approx(value)
     if isinstance(value, decimal.Decimal):
-        return round(float(value), FLOAT_DIGITS)
+        return Approx(float(value))
     if isinstance(value, (bytearray, memoryview)):
         return bytes(value)
     if isinstance(value, (list, tuple)):
@@ -56,10 +66,17 @@ def assert_matches(df, sql: str, base_dir: str, columns: list[str] | None = None
     if columns is not None:
         assert s_cols == columns, (s_cols, columns)
     assert s_cols == d_cols, (s_cols, d_cols)
-    s_count, d_count = Counter(s_rows), Counter(d_rows)
-    only_spark = s_count - d_count
-    only_duck = d_count - s_count
-    assert not only_spark and not only_duck, (
-        f"{len(s_rows)} vs {len(d_rows)} rows; only in spark: "
-        f"{list(only_spark.items())[:5]}; only in reference: {list(only_duck.items())[:5]}")
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    remaining = Counter(d_rows)
+    only_spark = []
+    for row in s_rows:
+        if remaining.get(row, 0) > 0:
+            remaining[row] -= 1
+            if remaining[row] == 0:
+                del remaining[row]
+        else:
+            only_spark.append(row)
+    assert not only_spark and not remaining, (
+        f"{len(s_rows)} rows; only in spark: {only_spark[:5]}; "
+        f"only in reference: {list(remaining.items())[:5]}")
     return len(s_rows)
