@@ -69,3 +69,37 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Jobs that run user Python code (pandas UDFs, ``mapInPandas``, state
+    functions) need ``rivulet`` on the workers.  On a cluster the package is
+    installed on the executors; a local session started from elsewhere gets
+    a zipped copy through ``addPyFile``, once.
+    """
+    import zipfile
+
+    import rivulet
+
+    sc = spark.sparkContext
+    if getattr(sc, "_rivulet_shipped", False):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(rivulet.__file__)))
+    on_path = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if root in on_path or os.path.abspath(os.getcwd()) == root:
+        sc._rivulet_shipped = True
+        return
+    if not (sc.master or "").startswith("local"):
+        sc._rivulet_shipped = True
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="rivulet-pkg-"), "rivulet.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _dirs, files in os.walk(os.path.join(root, "rivulet")):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    sc._rivulet_shipped = True
