@@ -10,33 +10,21 @@ index can replace this class behind the same ``upsert`` call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.sinks.upsert import UpsertTable
+
 DOC_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()),
     T.StructField("body", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
-class DocumentStore:
+class DocumentStore(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path, ["doc_id"], DOC_SCHEMA)
 
     def upsert(self, docs: DataFrame, batch_id: int) -> None:
         """Write ``doc_id, body`` rows as batch ``batch_id`` (replacing any
         earlier write of that batch)."""
-        (docs.select("doc_id", "body")
-         .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
-         .parquet(self.path))
-
-    def current(self) -> DataFrame:
-        """One row per ``doc_id`` with its latest body."""
-        stored = self.spark.read.schema(DOC_SCHEMA).parquet(self.path)
-        return (stored.groupBy("doc_id")
-                .agg(F.max_by("body", "batch_id").alias("body")))
+        super().upsert(docs, batch_id)
