@@ -1,32 +1,13 @@
 """The flagship stream: topic records -> valid rows -> traffic per domain
 per event-time minute -> keyed document upserts.
 
-Lateness is decided per row, exactly as in the batch job: a row is late when
-its window ends at or before the highest event time among valid rows that
-arrived earlier, minus the delay.  Spark's own watermark advances once per
-micro-batch, so which rows it drops depends on where batches are cut; this
-job instead carries the highest event time from batch to batch and applies
-the per-row rule inside each batch, so the result is the same for any cut.
-
-Each micro-batch (``foreachBatch``) reads the state left by the previous
-batch and writes the state for the next one, both as small Parquet tables
-under the checkpoint folder, keyed by batch id:
-
-* ``carry``: the highest valid event time so far;
-* ``open``: partial results of windows that may still change;
-* ``seen``: coordinates of counted rows in open windows, so a redelivered
-  copy is never counted twice (a copy of a row in a closed window is late
-  anyway).
-
-A window closes once its end is at or before ``high - delay``; its result
-can no longer change and is emitted: appended to the results table and
-upserted into the document store under ``time_ms-domain``.  Every write of
-batch ``b`` replaces batch ``b``'s earlier output, so a batch replayed after
-a failure leaves everything unchanged, and a restarted query resumes from
-its checkpointed source offsets and the state of its last batch.
-
-The state holds open windows only, so it is bounded by the delay and the
-number of active domains, not by the history.
+Built on ``ExactWindowStream``: a valid row is late when its minute window
+ends at or before the highest event time among valid rows that arrived
+earlier, minus 10 seconds, whatever the batch cuts.  Redelivered copies of a
+record are counted once.  Each closed (window, domain) result is appended to
+the results table and upserted into the document store under the id
+``time_ms-domain``; late rows are kept in their own table with the watermark
+that excluded them.
 """
 
 from __future__ import annotations
@@ -35,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.lateness import time_bucket, with_earlier_high
-from rivulet.operators.windows import tumbling
+from rivulet.operators.lateness import time_bucket
 from rivulet.plans.access_log import ARRIVAL_ORDER, COORDINATES, valid_rows
 from rivulet.plans.traffic import DELAY_SECONDS, PER_MINUTE_COLUMNS, WINDOW_SECONDS, to_documents
 from rivulet.sinks.documents import DocumentStore
+from rivulet.streaming.exact_windows import ExactWindowStream, emit_partitioned
 
 ARRIVAL_KEY = T.StructType([
     T.StructField("arrival_ts", T.TimestampType()),
@@ -47,7 +28,6 @@ ARRIVAL_KEY = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
 ])
-CARRY = T.StructType([T.StructField("high", T.TimestampType())])
 OPEN = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -62,148 +42,66 @@ SEEN = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("window_end", T.TimestampType()),
 ])
-RESULT = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("domain", T.StringType()),
-    T.StructField("time_ms", T.LongType()),
-    T.StructField("traffic", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
+LATE_COLUMNS = ["topic", "partition", "offset", "event_ts", "domain", "traffic",
+                "window_start", "watermark"]
 
 
-class DomainTrafficStream:
+class DomainTrafficStream(ExactWindowStream):
     """Per-minute domain traffic over a stream of topic records.
 
-    ``root`` holds the checkpoint, the state tables, the results table and
-    (unless another store is given) the document store.
+    ``root`` holds the checkpoint, the state, the results and late-row
+    tables and (unless another store is given) the document store.
     """
 
+    dedupe_keys = COORDINATES
+    open_schema = OPEN
+    seen_schema = SEEN
+
     def __init__(self, spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS,
                  delay_seconds: int = DELAY_SECONDS, store: DocumentStore | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.window_seconds = window_seconds
-        self.delay_seconds = delay_seconds
+        super().__init__(spark, root, ["domain"], "event_ts", ARRIVAL_ORDER,
+                         window_seconds, delay_seconds)
         self.store = store or DocumentStore(spark, f"{self.root}/documents")
 
-    # Paths -----------------------------------------------------------------
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
     @property
     def results_path(self) -> str:
         return f"{self.root}/results"
 
-    def _state_path(self, batch_id: int, part: str) -> str:
-        return f"{self.root}/state/{part}/batch_id={batch_id}"
-
-    # State -----------------------------------------------------------------
-    def _read_state(self, batch_id: int, part: str, schema: T.StructType) -> DataFrame:
-        if batch_id < 0:
-            return self.spark.createDataFrame([], schema)
-        path = self._state_path(batch_id, part)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _write_state(self, df: DataFrame, batch_id: int, part: str) -> None:
-        df.write.mode("overwrite").parquet(self._state_path(batch_id, part))
-
-    def last_state_batch(self) -> int:
-        """Highest batch id with written state, or -1."""
-        schema = T.StructType(CARRY.fields + [T.StructField("batch_id", T.LongType())])
-        try:
-            carry = self.spark.read.schema(schema).parquet(f"{self.root}/state/carry")
-            row = carry.agg(F.max("batch_id")).first()
-        except Exception:
-            return -1
-        return -1 if row[0] is None else int(row[0])
-
-    # One micro-batch -------------------------------------------------------
-    def process_batch(self, records: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        prev = batch_id - 1
-        carry = self._read_state(prev, "carry", CARRY)
-        open_windows = self._read_state(prev, "open", OPEN)
-        seen = self._read_state(prev, "seen", SEEN)
-        high_before = carry.select(F.max("high")).scalar()
-
-        start, end = tumbling(F.col("event_ts"), self.window_seconds)
-        rows = (valid_rows(records, dedupe=False)
-                .withColumn("window_start", start).withColumn("window_end", end)
-                .join(seen.select(*COORDINATES), COORDINATES, "left_anti")
-                .cache())
-        marked = with_earlier_high(rows, "event_ts", ARRIVAL_ORDER,
-                                   time_bucket(F.col("arrival_ts")), dedupe_keys=COORDINATES)
-        high_earlier = F.greatest(F.col("earlier_high"), high_before)
-        watermark_row = high_earlier - F.make_dt_interval(secs=F.lit(self.delay_seconds))
-        counted = (marked.where(F.coalesce(F.col("window_end") > watermark_row, F.lit(True)))
-                   .drop("earlier_high"))
-        counted = counted.cache()
+    @property
+    def late_path(self) -> str:
+        return f"{self.root}/late"
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        return valid_rows(records, dedupe=False)
+
+    def bucket(self):
+        return time_bucket(F.col("arrival_ts"))
 
+    def partial(self, counted: DataFrame) -> DataFrame:
         key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-        batch_windows = (counted.groupBy("window_start", "window_end", "domain")
-                         .agg(F.sum("traffic").alias("traffic"),
-                              F.max_by(F.unix_millis("event_ts"), key).alias("time_ms"),
-                              F.max(key).alias("last_key")))
-        merged = (open_windows.select(*OPEN.fieldNames())
-                  .unionByName(batch_windows.select(*OPEN.fieldNames()))
-                  .groupBy("window_start", "window_end", "domain")
-                  .agg(F.sum("traffic").alias("traffic"),
-                       F.max_by("time_ms", "last_key").alias("time_ms"),
-                       F.max("last_key").alias("last_key")))
-
-        high_after = F.greatest(high_before, rows.select(F.max("event_ts")).scalar())
-        closed_cond = F.coalesce(
-            F.col("window_end") <= high_after - F.make_dt_interval(secs=F.lit(self.delay_seconds)),
-            F.lit(False))
-        merged = merged.withColumn("_closed", closed_cond).cache()
-        closed = merged.where("_closed").drop("_closed")
-        still_open = merged.where(~F.col("_closed")).drop("_closed")
-
-        self._emit(closed, batch_id)
-        self._write_state(spark.range(1).select(high_after.alias("high")), batch_id, "carry")
-        self._write_state(still_open.select(*OPEN.fieldNames()), batch_id, "open")
-        new_seen = (seen.unionByName(counted.select(*COORDINATES, "window_end"))
-                    .where(~closed_cond))
-        self._write_state(new_seen, batch_id, "seen")
-        merged.unpersist()
-        counted.unpersist()
-        rows.unpersist()
-
-    def _emit(self, windows: DataFrame, batch_id: int) -> None:
-        results = windows.select(*PER_MINUTE_COLUMNS).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint"))
-        (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.results_path))
-        self.store.upsert(to_documents(windows.select(*PER_MINUTE_COLUMNS)), batch_id)
-
-    # Running ---------------------------------------------------------------
-    def start(self, records: DataFrame, available_now: bool = False,
-              processing_time: str | None = None):
-        """Start the streaming query over a stream of topic records."""
-        writer = (records.writeStream.foreachBatch(self.process_batch)
-                  .option("checkpointLocation", self.checkpoint))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
-
-    def flush(self) -> None:
-        """Emit every still-open window: for input that has ended for good."""
-        last = self.last_state_batch()
-        if last < 0:
-            return
-        self._emit(self._read_state(last, "open", OPEN), last + 1)
-        self._write_state(self._read_state(last, "carry", CARRY), last + 1, "carry")
-        self._write_state(self.spark.createDataFrame([], OPEN), last + 1, "open")
-        self._write_state(self.spark.createDataFrame([], SEEN), last + 1, "seen")
+        return (counted.groupBy("window_start", "window_end", "domain")
+                .agg(F.sum("traffic").alias("traffic"), F.max(key).alias("last_key"),
+                     F.max_by(F.unix_millis("event_ts"), key).alias("time_ms")))
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return (partials.groupBy("window_start", "window_end", "domain")
+                .agg(F.sum("traffic").alias("traffic"), F.max("last_key").alias("last_key"),
+                     F.max_by("time_ms", "last_key").alias("time_ms")))
+
+    def emit(self, closed: DataFrame, late: DataFrame | None, batch_id: int) -> None:
+        results = closed.select(*PER_MINUTE_COLUMNS)
+        emit_partitioned(results, self.results_path, batch_id)
+        self.store.upsert(to_documents(results), batch_id)
+        if late is not None:
+            emit_partitioned(late.select(*LATE_COLUMNS), self.late_path, batch_id)
 
     def results(self) -> DataFrame:
         """Every emitted (window, domain) result."""
-        return (self.spark.read.schema(RESULT).parquet(self.results_path)
-                .select(*PER_MINUTE_COLUMNS))
+        return self.spark.read.parquet(self.results_path).select(*PER_MINUTE_COLUMNS)
+
+    def late_rows(self) -> DataFrame:
+        """Every valid row that was not counted, with its watermark."""
+        return self.spark.read.parquet(self.late_path).select(*LATE_COLUMNS)
 
 
 def domain_traffic_documents_stream(spark: SparkSession, base_dir: str,
@@ -215,6 +113,5 @@ def domain_traffic_documents_stream(spark: SparkSession, base_dir: str,
 
     use_utc(spark)
     job = DomainTrafficStream(spark, root or run_dir(spark, "domain_traffic_stream"))
-    job.start(read_topic_stream(spark, base_dir), available_now=True).awaitTermination()
-    job.flush()
+    job.run_available(read_topic_stream(spark, base_dir))
     return job.store.current()

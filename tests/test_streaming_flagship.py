@@ -71,3 +71,25 @@ def test_replayed_batch_changes_nothing(spark, small_dir):
     job.process_batch(records, 0)
     assert _rows(job.store.current()) == first_docs
     assert _rows(job.results()) == first_results
+
+
+def test_stream_reports_the_late_rows_of_the_batch_job(spark, small_dir):
+    from rivulet.plans.traffic import late_log_rows_dropped
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    stage_chunks(_records(small_dir), folder, "log_records", 3, ORDER)
+    job = _run(spark, folder, root, 1)
+    assert _rows(job.late_rows()) == _rows(late_log_rows_dropped(spark, small_dir))
+
+
+@pytest.mark.parametrize("chunks", [1, 5])
+def test_code_window_stream_equals_batch(spark, small_dir, chunks):
+    from rivulet.plans.codes import code_late_rows, code_window_summary
+    from rivulet.streaming.codes import CodeWindowStream
+    from rivulet.tables import stream_table
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    table = pq.read_table(os.path.join(small_dir, "code_events.parquet"))
+    stage_chunks(table, folder, "code_events", chunks, ["seq"])
+    job = CodeWindowStream(spark, root)
+    job.run_available(stream_table(spark, folder, "code_events", max_files_per_trigger=1))
+    assert _rows(job.summary()) == _rows(code_window_summary(spark, small_dir))
+    assert _rows(job.late_rows()) == _rows(code_late_rows(spark, small_dir))
