@@ -26,7 +26,7 @@ from rivulet.functions import (
     split_fields,
     strict_long,
 )
-from rivulet.session import use_utc
+from rivulet.session import job_dir, use_utc
 from rivulet.tables import read_table
 
 COORDINATES = ["topic", "partition", "offset"]
@@ -125,6 +125,16 @@ def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_records(load_records(spark, base_dir))
 
 
+def ingest_access_log(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the typed rows and the quarantined records (with their reason)
+    as two tables, and return the typed table."""
+    root = target or job_dir(spark, "access_log")
+    records = load_records(spark, base_dir)
+    parse_records(records).write.mode("overwrite").parquet(f"{root}/parsed")
+    quarantine_records(records).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/parsed").select(*PARSED_COLUMNS)
+
+
 def clean_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid rows reduced to coordinates, times, domain and traffic."""
     return valid_rows(load_records(spark, base_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import strict_long
 from rivulet.operators.lateness import mark_late, number_bucket
 from rivulet.operators.windows import tumbling
-from rivulet.session import use_utc
+from rivulet.session import job_dir, use_utc
 from rivulet.tables import read_table
 
 WINDOW_SECONDS = 3
@@ -57,6 +57,17 @@ def parse_code_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_codes(spark, base_dir)
 
 
+def ingest_code_events(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write typed code events and the quarantined lines (with their
+    reason); return the typed table."""
+    use_utc(spark)
+    root = target or job_dir(spark, "code_events")
+    lines = read_table(spark, base_dir, "code_events")
+    parse_codes(lines).write.mode("overwrite").parquet(f"{root}/events")
+    quarantine_codes(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/events").select(*CODE_COLUMNS)
+
+
 def mark_late_codes(codes: DataFrame, window_seconds: int = WINDOW_SECONDS,
                     delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     start, end = tumbling(F.col("event_ts"), window_seconds)

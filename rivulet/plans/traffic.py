@@ -71,7 +71,8 @@ def late_log_rows_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
     marked = mark_late_rows(load_records(spark, base_dir))
     late = marked.where(F.col("is_late")).select(
         *COORDINATES, "event_ts", "domain", "traffic", "window_start", "watermark")
-    return late
+    # Named observation: the count reaches query listeners as a metric.
+    return late.observe("late_log_rows", F.count(F.lit(1)).alias("dropped_rows"))
 
 
 def minute_totals(records: DataFrame) -> DataFrame:
