@@ -49,15 +49,16 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
     earlier in ``order_cols`` order (null for the first row).
 
     ``bucket`` must be non-decreasing along ``order_cols``.  With
-    ``dedupe_keys`` rows equal on those keys are dropped first; copies must
-    share a bucket, which holds when the bucket derives from the copies'
-    common arrival time.
+    ``dedupe_keys``, copies (rows equal on those keys, and therefore equal
+    in every column) are dropped first by a hash-based ``distinct`` inside
+    the bucket partitioning; copies share their arrival time and so their
+    bucket.
     """
     staged = df.withColumn(BUCKET, bucket)
     staged = (staged.repartition(num_partitions, BUCKET) if num_partitions
               else staged.repartition(BUCKET))
     if dedupe_keys:
-        staged = staged.dropDuplicates([BUCKET, *dedupe_keys])
+        staged = staged.distinct()
 
     per_bucket = staged.groupBy(BUCKET).agg(F.max(event_col).alias("_bucket_high"))
     # One row per bucket: a global running maximum over a small table.

@@ -67,3 +67,16 @@ def union_all(*frames: DataFrame) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other)
     return out
+
+
+def keep_where(df: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    A plain ``where`` on a column computed by an expensive projection (such
+    as decoding and splitting a line) is pushed below that projection by the
+    optimizer, which inlines the expensive expression into the filter once
+    per reference.  Keeping rows through a generator instead evaluates the
+    projection once per row: rows that fail produce an empty array.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(kept.otherwise(F.array())))

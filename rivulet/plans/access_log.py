@@ -26,6 +26,7 @@ from rivulet.functions import (
     split_fields,
     strict_long,
 )
+from rivulet.operators.relational import keep_where
 from rivulet.session import job_dir, use_utc
 from rivulet.tables import read_table
 
@@ -48,20 +49,21 @@ def usable_time(ts: Column) -> Column:
     return ts.isNotNull() & (F.unix_micros(ts) != 0)
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode and split every record, adding the typed fields and ``reason``
-    (the first reject reason, null for a valid row).
+    (the first reject reason, null for a valid row).  ``carry`` names input
+    columns passed through unchanged.
 
     The reason covers both parse rejects and cleaning rejects; parse rejects
     are ``not_utf8``, ``too_few_fields`` and ``bad_traffic``.
     """
     line = decode_utf8(F.col("value"))
     staged = records.select(
-        *COORDINATES, F.col("timestamp").alias("arrival_ts"),
+        *COORDINATES, F.col("timestamp").alias("arrival_ts"), *carry,
         line.alias("_line"))
     staged = staged.withColumn("_fields", split_fields(F.col("_line"), "\t"))
     typed = staged.select(
-        *COORDINATES, "arrival_ts", "_line",
+        *COORDINATES, "arrival_ts", *carry, "_line",
         F.size("_fields").alias("_n"),
         *[field(F.col("_fields"), i).alias(name)
           for i, name in enumerate(LOG_FIELDS) if name not in ("time", "traffic")],
@@ -82,19 +84,21 @@ def is_parsed(reason: Column) -> Column:
 
 
 def parse_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed access-log rows of all records that parse."""
-    parsed = decode_records(records).where(is_parsed(F.col("reason")))
-    parsed = parsed.select(*PARSED_COLUMNS)
-    return parsed.dropDuplicates(COORDINATES) if dedupe else parsed
+    """Typed access-log rows of all records that parse.
+
+    Copies of a record are identical, so they are dropped by a hash-based
+    ``distinct`` over the parsed columns.
+    """
+    parsed = keep_where(decode_records(records), is_parsed(F.col("reason")), PARSED_COLUMNS)
+    return parsed.distinct() if dedupe else parsed
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Records that do not parse, once each, with their reason."""
-    rejected = decode_records(records).where(~is_parsed(F.col("reason")))
-    raw = records.select(*COORDINATES, "value")
-    return (rejected.select(*COORDINATES, "arrival_ts", "reason")
-            .dropDuplicates(COORDINATES)
-            .join(raw.dropDuplicates(COORDINATES), COORDINATES, "left"))
+    rejected = keep_where(decode_records(records, carry=("value",)),
+                          ~is_parsed(F.col("reason")),
+                          [*COORDINATES, "arrival_ts", "reason", "value"])
+    return rejected.distinct()
 
 
 def valid_rows(records: DataFrame, dedupe: bool = True,
@@ -104,9 +108,9 @@ def valid_rows(records: DataFrame, dedupe: bool = True,
     Filtering happens before de-duplication, so only valid rows are shuffled
     (copies are identical, so either both pass or neither does).
     """
-    kept = decode_records(records).where(F.col("reason").isNull())
-    kept = kept.select(*VALID_COLUMNS, *extra)
-    return kept.dropDuplicates(COORDINATES) if dedupe else kept
+    kept = keep_where(decode_records(records), F.col("reason").isNull(),
+                      [*VALID_COLUMNS, *extra])
+    return kept.distinct() if dedupe else kept
 
 
 def clean_rows(parsed: DataFrame) -> DataFrame:
@@ -116,8 +120,10 @@ def clean_rows(parsed: DataFrame) -> DataFrame:
 
 
 def load_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic records, spread over at least as many partitions as the
+    session has cores (parsing is the costly step)."""
     use_utc(spark)
-    return read_table(spark, base_dir, "log_records")
+    return read_table(spark, base_dir, "log_records", spread=True)
 
 
 def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,17 +151,15 @@ def malformed_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
     records = load_records(spark, base_dir)
     # Reasons are decided per record; copies are dropped on the narrow
     # (coordinates, hour, reason) projection before counting.
-    rejected = (decode_records(records).where(F.col("reason").isNotNull())
-                .select(*COORDINATES,
-                        F.date_trunc("hour", "arrival_ts").alias("hour_start"),
-                        "reason")
-                .dropDuplicates(COORDINATES))
+    rejected = keep_where(decode_records(records), F.col("reason").isNotNull(),
+                          [*COORDINATES, "arrival_ts", "reason"]).distinct()
+    rejected = rejected.select(F.date_trunc("hour", "arrival_ts").alias("hour_start"), "reason")
     return rejected.groupBy("hour_start", "reason").agg(F.count("*").alias("records"))
 
 
 def dedupe_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw records with redelivered copies removed."""
-    return load_records(spark, base_dir).dropDuplicates(COORDINATES)
+    """Raw records with redelivered copies (equal in all columns) removed."""
+    return load_records(spark, base_dir).distinct()
 
 
 def union_log_topics(spark: SparkSession, base_dir: str) -> DataFrame:

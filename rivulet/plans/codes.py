@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import strict_long
 from rivulet.operators.lateness import mark_late, number_bucket
+from rivulet.operators.relational import keep_where
 from rivulet.operators.windows import tumbling
 from rivulet.session import job_dir, use_utc
 from rivulet.tables import read_table
 
+
 WINDOW_SECONDS = 3
 DELAY_SECONDS = 10
 # Largest |epoch milliseconds| a timestamp can hold.
@@ -40,12 +42,12 @@ def split_codes(lines: DataFrame) -> DataFrame:
 
 
 def parse_codes(lines: DataFrame) -> DataFrame:
-    return split_codes(lines).where(F.col("reason").isNull()).select(*CODE_COLUMNS)
+    return keep_where(split_codes(lines), F.col("reason").isNull(), CODE_COLUMNS)
 
 
 def quarantine_codes(lines: DataFrame) -> DataFrame:
-    return (split_codes(lines).where(F.col("reason").isNotNull())
-            .select("seq", "arrival_ts", "value", "reason"))
+    return keep_where(split_codes(lines), F.col("reason").isNotNull(),
+                      ["seq", "arrival_ts", "value", "reason"])
 
 
 def load_codes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,9 +90,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table of ``base_dir`` with its declared schema.
+
+    With ``spread``, a scan that yields fewer splits than the session has
+    cores (a small table in few row groups) is round-robin repartitioned
+    so per-row work uses every core; a large table already yields enough
+    splits and is left alone, so no shuffle is added at scale.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
