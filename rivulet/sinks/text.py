@@ -28,16 +28,27 @@ BUCKET_FORMAT = "yyyy-MM-dd--HHmm"
 
 def archive_stream_by_bucket(lines: DataFrame, ts_col: str, line_col: str, path: str,
                              checkpoint: str, rollover_seconds: float = 2.0,
-                             available_now: bool = False):
+                             available_now: bool = False, files_per_bucket: int = 1):
     """Start a stream writing each line under ``path/bucket=<minute>``.
 
     The minute comes from ``ts_col`` formatted ``yyyy-MM-dd--HHmm`` (UTC
     session).  Each micro-batch rolls new files, so the trigger interval is
     the rollover interval; the file sink's commit log makes a replayed batch
     leave the folders unchanged.
+
+    Rows are routed by bucket before writing, so a batch writes
+    ``files_per_bucket`` files per minute folder rather than one per task
+    and folder (a replay of days of input in one batch would otherwise
+    produce tasks x minutes small files).  The spread within a bucket hashes
+    the line, so a replayed batch routes rows the same way.
     """
     staged = lines.select(F.date_format(ts_col, BUCKET_FORMAT).alias("bucket"),
                           F.col(line_col).alias("value"))
+    if files_per_bucket > 1:
+        spread = F.pmod(F.xxhash64("value"), F.lit(files_per_bucket))
+        staged = staged.repartition("bucket", spread)
+    else:
+        staged = staged.repartition("bucket")
     writer = (staged.writeStream.format("text").partitionBy("bucket")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
