@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import shared_dir
+
 BUCKET = "_arrival_bucket"
 
 
@@ -44,7 +46,9 @@ def number_bucket(seq: Column, width: int = 65536) -> Column:
 def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
                       bucket: Column, out_col: str = "earlier_high",
                       dedupe_keys: Sequence[str] | None = None,
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None,
+                      rank_col: str | None = None,
+                      materialize: bool = False) -> DataFrame:
     """Add ``out_col``: the highest ``event_col`` among rows strictly
     earlier in ``order_cols`` order (null for the first row).
 
@@ -53,35 +57,61 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
     in every column) are dropped first by a hash-based ``distinct`` inside
     the bucket partitioning; copies share their arrival time and so their
     bucket.
+
+    ``rank_col`` adds each row's exact 0-based position in the global
+    order (earlier buckets' row counts plus the row number in its bucket), a
+    single ``long`` that later aggregations can order by.
+
+    With ``materialize`` the bucket-partitioned rows are checkpointed to the
+    session's checkpoint folder, so the per-bucket summary and the per-row
+    pass read them back instead of recomputing the input twice.
     """
     staged = df.withColumn(BUCKET, bucket)
-    staged = (staged.repartition(num_partitions, BUCKET) if num_partitions
-              else staged.repartition(BUCKET))
-    if dedupe_keys:
-        staged = staged.distinct()
-
-    per_bucket = staged.groupBy(BUCKET).agg(F.max(event_col).alias("_bucket_high"))
-    # One row per bucket: a global running maximum over a small table.
+    if materialize:
+        # distinct() shuffles on every column, which co-locates copies; the
+        # windows below then partition the checkpointed rows by bucket once.
+        if dedupe_keys:
+            staged = staged.distinct()
+        shared_dir(staged.sparkSession)
+        staged = staged.checkpoint(eager=True)
+    else:
+        staged = (staged.repartition(num_partitions, BUCKET) if num_partitions
+                  else staged.repartition(BUCKET))
+        if dedupe_keys:
+            staged = staged.distinct()
+
+    per_bucket = staged.groupBy(BUCKET).agg(F.max(event_col).alias("_bucket_high"),
+                                            F.count(F.lit(1)).alias("_bucket_rows"))
+    # One row per bucket: global running aggregates over a small table.
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
-        BUCKET, F.max("_bucket_high").over(before).alias("_before_bucket"))
+        BUCKET, F.max("_bucket_high").over(before).alias("_before_bucket"),
+        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_rows_before"))
 
-    within = (Window.partitionBy(BUCKET).orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, -1))
+    ordered = Window.partitionBy(BUCKET).orderBy(*order_cols)
+    within = ordered.rowsBetween(Window.unboundedPreceding, -1)
     marked = staged.withColumn("_within_bucket", F.max(event_col).over(within))
-    return (marked.join(prefix, BUCKET, "left")
-            .withColumn(out_col, F.greatest("_before_bucket", "_within_bucket"))
-            .drop(BUCKET, "_before_bucket", "_within_bucket"))
+    if rank_col:
+        marked = marked.withColumn("_row_in_bucket", F.row_number().over(ordered) - 1)
+    joined = (marked.join(prefix, BUCKET, "left")
+              .withColumn(out_col, F.greatest("_before_bucket", "_within_bucket")))
+    if rank_col:
+        joined = joined.withColumn(rank_col, F.col("_rows_before") + F.col("_row_in_bucket"))
+    return joined.drop(BUCKET, "_before_bucket", "_within_bucket", "_rows_before",
+                       "_row_in_bucket")
 
 
 def mark_late(df: DataFrame, event_col: str, order_cols: Sequence[str],
               window_end: Column, delay_seconds: int, bucket: Column,
               dedupe_keys: Sequence[str] | None = None,
-              watermark_col: str = "watermark") -> DataFrame:
+              watermark_col: str = "watermark", rank_col: str | None = None,
+              materialize: bool = False) -> DataFrame:
     """Add ``watermark_col`` (highest earlier event time minus the delay) and
-    ``is_late`` (window end at or before that watermark)."""
+    ``is_late`` (window end at or before that watermark); optionally the
+    global arrival rank (see ``with_earlier_high``)."""
     marked = with_earlier_high(df, event_col, order_cols, bucket,
-                               out_col="_earlier_high", dedupe_keys=dedupe_keys)
+                               out_col="_earlier_high", dedupe_keys=dedupe_keys,
+                               rank_col=rank_col, materialize=materialize)
     watermark = F.col("_earlier_high") - F.make_dt_interval(secs=F.lit(delay_seconds))
     return (marked.withColumn(watermark_col, watermark)
             .withColumn("is_late", F.coalesce(window_end <= F.col(watermark_col), F.lit(False)))

@@ -75,7 +75,7 @@ def mark_late_codes(codes: DataFrame, window_seconds: int = WINDOW_SECONDS,
     start, end = tumbling(F.col("event_ts"), window_seconds)
     staged = codes.withColumn("window_start", start).withColumn("window_end", end)
     return mark_late(staged, "event_ts", ["seq"], F.col("window_end"), delay_seconds,
-                     number_bucket(F.col("seq")))
+                     number_bucket(F.col("seq")), materialize=True)
 
 
 def code_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,12 +48,16 @@ def mark_late_rows(records: DataFrame, window_seconds: int = WINDOW_SECONDS,
     rows = with_minute(valid_rows(records, dedupe=False), window_seconds)
     return mark_late(rows, "event_ts", ARRIVAL_ORDER, F.col("window_end"),
                      delay_seconds, time_bucket(F.col("arrival_ts"), bucket_seconds),
-                     dedupe_keys=COORDINATES)
+                     dedupe_keys=COORDINATES, rank_col="arrival_rank", materialize=True)
 
 
 def aggregate_minutes(counted: DataFrame) -> DataFrame:
-    """Sum traffic per window and domain; label with the last arrival."""
-    last_arrival = F.max_by(F.unix_millis("event_ts"), F.struct(*ARRIVAL_ORDER))
+    """Sum traffic per window and domain; label with the last arrival.
+
+    The arrival rank is one ``long``, so the aggregation stays hash-based
+    (ordering by a struct of the arrival key would force a sort-based one).
+    """
+    last_arrival = F.max_by(F.unix_millis("event_ts"), F.col("arrival_rank"))
     return (counted.groupBy("window_start", "window_end", "domain")
             .agg(last_arrival.alias("time_ms"), F.sum("traffic").alias("traffic"))
             .select(*PER_MINUTE_COLUMNS))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from rivulet.plans import access_log, log_reports, owners, readings, traffic, words
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def formatted(df) -> str:
-    return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.FormattedMode)
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
 
 
 NATIVE_JOBS = [
