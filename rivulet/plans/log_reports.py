@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.relational import top_n_per_group
+from rivulet.operators.windows import shift, sliding_starts, tumbling_start
 from rivulet.plans.access_log import (
+    decode_records,
+    is_parsed,
     load_records,
     parse_records,
     usable_time,
@@ -163,6 +166,51 @@ def sample_minutes_per_domain(spark: SparkSession, base_dir: str, n: int = 2) ->
             .select("domain", "window_start", "traffic"))
 
 
+def domain_traffic_sliding(spark: SparkSession, base_dir: str, size_minutes: int = 10,
+                           slide_minutes: int = 1) -> DataFrame:
+    """Traffic and rows per domain in event-time windows of ``size_minutes``
+    starting every ``slide_minutes`` (all valid rows), for smoother trends
+    than tumbling minutes.  Each row lands in ``size / slide`` windows; it is
+    expanded after a pre-aggregation per (domain, slide), so the expansion
+    multiplies slide totals, not log rows."""
+    valid = valid_rows(load_records(spark, base_dir))
+    per_slide = (valid.groupBy("domain",
+                               tumbling_start(F.col("event_ts"), 60 * slide_minutes).alias("slide"))
+                 .agg(F.sum("traffic").alias("traffic"), F.count("*").alias("rows")))
+    starts = sliding_starts(F.col("slide"), 60 * size_minutes, 60 * slide_minutes)
+    expanded = per_slide.select("domain", F.explode(starts).alias("window_start"),
+                                "traffic", "rows")
+    return (expanded.groupBy("domain", "window_start")
+            .agg(F.sum("traffic").alias("traffic"), F.sum("rows").alias("rows"))
+            .select("domain", "window_start",
+                    shift(F.col("window_start"), 60 * size_minutes).alias("window_end"),
+                    "traffic", "rows"))
+
+
+def quarantine_share_per_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition and arrival hour: records, records rejected by
+    parsing (not UTF-8, too few fields, bad traffic) and their share, to spot
+    a broken producer."""
+    records = load_records(spark, base_dir)
+    decoded = decode_records(records).select(
+        "topic", "partition", "offset", "arrival_ts",
+        (~is_parsed(F.col("reason"))).alias("rejected")).distinct()
+    return (decoded.groupBy("topic", "partition",
+                            F.date_trunc("hour", "arrival_ts").alias("hour_start"))
+            .agg(F.count("*").alias("records"),
+                 F.count(F.when(F.col("rejected"), 1)).alias("rejected"))
+            .withColumn("rejected_share", F.col("rejected") / F.col("records")))
+
+
+def domain_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per domain: first and last valid event time, first arrival and number
+    of valid rows, to notice new or retired tenant domains."""
+    valid = valid_rows(load_records(spark, base_dir))
+    return valid.groupBy("domain").agg(
+        F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("last_event_ts"),
+        F.min("arrival_ts").alias("first_arrival_ts"), F.count("*").alias("rows"))
+
+
 # Reference SQL (DuckDB).
 DOMAIN_TRAFFIC_TOTAL_SQL = with_log_ctes("""
 SELECT domain, sum(traffic)::BIGINT AS traffic, count(*) AS rows FROM valid GROUP BY domain
@@ -232,3 +280,23 @@ TRAFFIC_SPIKE_MINUTES_SQL = with_log_ctes(_MINUTES + """
 SELECT domain, window_start, traffic, baseline::DOUBLE AS baseline
 FROM b WHERE baseline > 0 AND traffic > 3 * baseline
 """)
+DOMAIN_TRAFFIC_SLIDING_SQL = with_log_ctes("""
+, m AS (SELECT domain, to_timestamp(floor(epoch(event_ts) / 60) * 60) AS m, traffic FROM valid),
+w AS (SELECT domain, m - to_minutes(k::BIGINT) AS window_start, traffic
+      FROM m, range(0, 10) AS r(k))
+SELECT domain, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       sum(traffic)::BIGINT AS traffic, count(*) AS rows
+FROM w GROUP BY domain, window_start
+""")
+QUARANTINE_SHARE_PER_PARTITION_SQL = with_log_ctes("""
+SELECT topic, "partition", date_trunc('hour', arrival_ts) AS hour_start, count(*) AS records,
+       count(*) FILTER (WHERE reason IN ('not_utf8', 'too_few_fields', 'bad_traffic')) AS rejected,
+       (count(*) FILTER (WHERE reason IN ('not_utf8', 'too_few_fields', 'bad_traffic')))::DOUBLE
+         / count(*) AS rejected_share
+FROM classified GROUP BY ALL
+""")
+DOMAIN_FIRST_SEEN_SQL = with_log_ctes("""
+SELECT domain, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts,
+       min(arrival_ts) AS first_arrival_ts, count(*) AS rows
+FROM valid GROUP BY domain
+""")
