@@ -99,10 +99,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Fal
     splits and is left alone, so no shuffle is added at scale.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin repartition ``df`` when it has fewer partitions than the
+    session has cores, so costly per-row work uses all of them; a large
+    input already has enough partitions and is returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
