@@ -124,9 +124,10 @@ _SHIPPED: dict[str, dict[str, str]] = {}
 
 
 def ship_file(spark: SparkSession, path: str) -> str:
-    """Send a file or folder to every worker; returns its name there."""
-    spark.sparkContext.addFile(path, recursive=os.path.isdir(path))
-    return os.path.basename(path.rstrip("/"))
+    """Send a file or folder (local path or a shared file system URI) to
+    every worker; returns its name there."""
+    spark.sparkContext.addFile(path, recursive=True)
+    return path.rstrip("/").rsplit("/", 1)[-1]
 
 
 def _load_tab_file(name: str) -> dict[str, str]:

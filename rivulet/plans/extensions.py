@@ -5,7 +5,6 @@ a user-defined stream source and a user-defined row sink."""
 
 from __future__ import annotations
 
-import os
 import re
 
 import pandas as pd
@@ -24,7 +23,7 @@ from rivulet.operators.extend import (
 )
 from rivulet.plans.access_log import load_records, parse_records
 from rivulet.plans.students import parse_students
-from rivulet.session import local_path, run_dir, ship_package, use_utc
+from rivulet.session import run_dir, ship_package, use_utc
 from rivulet.streaming import custom
 from rivulet.streaming.custom import RowSink, TableStreamSource
 from rivulet.tables import KEYED_READINGS, read_table, stream_table, table_path
@@ -155,7 +154,7 @@ def custom_stream_source(spark: SparkSession, base_dir: str, partitions: int = 4
     spark.dataSource.register(TableStreamSource)
     out = output or run_dir(spark, "custom_stream_source")
     stream = (spark.readStream.format("table_stream").schema(KEYED_READINGS)
-              .option("path", local_path(table_path(base_dir, "keyed_readings")))
+              .option("path", table_path(base_dir, "keyed_readings"))
               .option("partitions", str(partitions)).load())
     query = (stream.writeStream.format("parquet")
              .option("checkpointLocation", f"{out}/_checkpoint")
@@ -177,7 +176,7 @@ def custom_row_sink(spark: SparkSession, base_dir: str, output: str | None = Non
     what it stored."""
     ship_package(spark)
     out = output or run_dir(spark, "custom_row_sink")
-    folder = local_path(f"{out}/rows")
+    folder = f"{out}/rows"
     students = parse_students(stream_table(spark, base_dir, "student_lines"))
     query = (students.select("line_id", "id", "name", "age").writeStream
              .foreach(RowSink(folder))

@@ -17,14 +17,26 @@ rows.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 
 import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 
+def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of a local path or a URI (hdfs://, s3://, ...)."""
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri
+
+
+def _open_parquet(uri: str) -> pq.ParquetFile:
+    filesystem, path = _filesystem(uri)
+    return pq.ParquetFile(filesystem.open_input_file(path))
+
+
 class RangePartition(InputPartition):
     def __init__(self, start: int, end: int):
         super().__init__((start, end))
@@ -37,7 +49,7 @@ class TableStreamReader(DataSourceStreamReader):
         self.path = path
         self.schema = schema
         self.num_partitions = partitions
-        self.total = pq.ParquetFile(path).metadata.num_rows
+        self.total = _open_parquet(path).metadata.num_rows
         self.stopped = False
 
     def initialOffset(self) -> dict:
@@ -53,7 +65,7 @@ class TableStreamReader(DataSourceStreamReader):
 
     def read(self, partition: RangePartition) -> Iterator[tuple]:
         names = self.schema.fieldNames()
-        source = pq.ParquetFile(self.path)
+        source = _open_parquet(self.path)
         position = 0
         for group in range(source.num_row_groups):
             size = source.metadata.row_group(group).num_rows
@@ -90,28 +102,31 @@ class TableStreamSource(DataSource):
 
 
 class RowSink:
-    """A ``foreach`` writer appending rows as JSON lines under ``folder``."""
+    """A ``foreach`` writer appending rows as JSON lines under ``folder``
+    (a local path or a URI of a file system shared by the executors)."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.rstrip("/")
         self.handle = None
         self.tmp = None
         self.final = None
+        self.filesystem = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self.final = os.path.join(self.folder, f"epoch-{epoch_id:09d}-part-{partition_id:05d}.jsonl")
+        self.filesystem, base = _filesystem(self.folder)
+        self.filesystem.create_dir(base, recursive=True)
+        self.final = f"{base}/epoch-{epoch_id:09d}-part-{partition_id:05d}.jsonl"
         self.tmp = self.final + ".inprogress"
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.handle = self.filesystem.open_output_stream(self.tmp)
         return True
 
     def process(self, row) -> None:
-        self.handle.write(json.dumps(row.asDict(), default=str) + "\n")
+        self.handle.write((json.dumps(row.asDict(), default=str) + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
         if self.handle is not None:
             self.handle.close()
             if error is None:
-                os.replace(self.tmp, self.final)
+                self.filesystem.move(self.tmp, self.final)
             else:
-                os.remove(self.tmp)
+                self.filesystem.delete_file(self.tmp)
