@@ -43,6 +43,32 @@ def number_bucket(seq: Column, width: int = 65536) -> Column:
     return F.floor(seq / F.lit(width))
 
 
+def range_buckets(df: DataFrame, order_cols: Sequence[str], dedupe: bool = False,
+                  ranges: int | None = None, ranges_per_partition: int = 8) -> DataFrame:
+    """Cut the rows into contiguous, similar-sized ranges of ``order_cols``
+    and number the ranges in order (column ``BUCKET``), materialised.
+
+    Range boundaries come from a sample of the full order key, so rows that
+    tie on the leading columns (a burst in one arrival second) are still
+    split by the later ones, and no range holds a hot share of the data.
+    Several ranges go to each shuffle partition, which evens out the hashing
+    of range numbers onto partitions later.  Exact copies share their order
+    key and hence their range, so ``dedupe`` drops them without a further
+    shuffle.  The checkpoint fixes the numbering (it comes from the physical
+    partition) and cuts the lineage.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = max(1, partitions * ranges_per_partition)
+    ranged = df.repartitionByRange(ranges, *order_cols)
+    if dedupe:
+        ranged = ranged.distinct()
+    ranged = ranged.withColumn(BUCKET, F.spark_partition_id().cast("long"))
+    shared_dir(spark)
+    return ranged.checkpoint(eager=True)
+
+
 def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
                       bucket: Column, out_col: str = "earlier_high",
                       dedupe_keys: Sequence[str] | None = None,
@@ -62,19 +88,18 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
     order (earlier buckets' row counts plus the row number in its bucket), a
     single ``long`` that later aggregations can order by.
 
-    With ``materialize`` the bucket-partitioned rows are checkpointed to the
-    session's checkpoint folder, so the per-bucket summary and the per-row
-    pass read them back instead of recomputing the input twice.
+    With ``materialize`` (batch jobs) ``bucket`` is not used: the rows are
+    cut into sampled ranges of the exact order (see ``range_buckets``) and
+    checkpointed to the session's checkpoint folder, so no bucket can be
+    hot and the per-bucket summary and the per-row pass read the rows back
+    instead of recomputing the input twice.  Without it (micro-batches,
+    already cached) ``bucket`` groups the rows.
     """
-    staged = df.withColumn(BUCKET, bucket)
     if materialize:
-        # distinct() shuffles on every column, which co-locates copies; the
-        # windows below then partition the checkpointed rows by bucket once.
-        if dedupe_keys:
-            staged = staged.distinct()
-        shared_dir(staged.sparkSession)
-        staged = staged.checkpoint(eager=True)
+        staged = range_buckets(df, order_cols, dedupe=bool(dedupe_keys),
+                               ranges=num_partitions)
     else:
+        staged = df.withColumn(BUCKET, bucket)
         staged = (staged.repartition(num_partitions, BUCKET) if num_partitions
                   else staged.repartition(BUCKET))
         if dedupe_keys:

@@ -28,7 +28,8 @@ BUCKET_FORMAT = "yyyy-MM-dd--HHmm"
 
 def archive_stream_by_bucket(lines: DataFrame, ts_col: str, line_col: str, path: str,
                              checkpoint: str, rollover_seconds: float = 2.0,
-                             available_now: bool = False, files_per_bucket: int = 1):
+                             available_now: bool = False,
+                             files_per_bucket: int | None = None):
     """Start a stream writing each line under ``path/bucket=<minute>``.
 
     The minute comes from ``ts_col`` formatted ``yyyy-MM-dd--HHmm`` (UTC
@@ -36,14 +37,18 @@ def archive_stream_by_bucket(lines: DataFrame, ts_col: str, line_col: str, path:
     the rollover interval; the file sink's commit log makes a replayed batch
     leave the folders unchanged.
 
-    Rows are routed by bucket before writing, so a batch writes
-    ``files_per_bucket`` files per minute folder rather than one per task
-    and folder (a replay of days of input in one batch would otherwise
-    produce tasks x minutes small files).  The spread within a bucket hashes
-    the line, so a replayed batch routes rows the same way.
+    Rows are routed to writer tasks by (minute, hash of the line modulo
+    ``files_per_bucket``).  A live batch covers one or two minutes, so by
+    default it is spread over as many writers as the session has cores; a
+    run over everything available (a replay of many minutes) defaults to
+    one writer per minute, i.e. one file per folder instead of one per task
+    and folder.  The hash keeps the routing stable when a batch is replayed.
     """
     staged = lines.select(F.date_format(ts_col, BUCKET_FORMAT).alias("bucket"),
                           F.col(line_col).alias("value"))
+    if files_per_bucket is None:
+        cores = staged.sparkSession.sparkContext.defaultParallelism
+        files_per_bucket = 1 if available_now else cores
     if files_per_bucket > 1:
         spread = F.pmod(F.xxhash64("value"), F.lit(files_per_bucket))
         staged = staged.repartition("bucket", spread)
