@@ -21,10 +21,16 @@ def strip_trailing(col: Column, sep: str) -> Column:
 def split_fields(col: Column, sep: str, strip: bool = True) -> Column:
     """Split on a literal separator, keeping inner empty fields.
 
-    With ``strip`` the trailing separators are removed first.
+    With ``strip`` trailing empty fields are dropped: ``"a,,b,,"`` gives
+    ``["a", "", "b"]``, a string of separators only gives no field, and the
+    empty string gives one empty field.
     """
-    source = strip_trailing(col, sep) if strip else col
-    return F.split(source, re.escape(sep), -1)
+    if not strip:
+        return F.split(col, re.escape(sep), -1)
+    source = strip_trailing(col, sep)
+    only_separators = (F.length(source) == 0) & (F.length(col) > 0)
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(
+        F.split(source, re.escape(sep), -1))
 
 
 def field(fields: Column, index: int) -> Column:
