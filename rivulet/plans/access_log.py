@@ -132,13 +132,29 @@ def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Write the typed rows and the quarantined records (with their reason)
-    as two tables, and return the typed table."""
+    """Write the typed rows and the quarantined records (with their reason
+    and raw value) in one pass, and return the typed rows.
+
+    Records are decoded once and copies dropped once; the output is one
+    table partitioned by ``status``: ``status=ok`` holds the typed rows,
+    ``status=rejected`` the quarantine.
+    """
     root = target or job_dir(spark, "access_log")
-    records = load_records(spark, base_dir)
-    parse_records(records).write.mode("overwrite").parquet(f"{root}/parsed")
-    quarantine_records(records).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/parsed").select(*PARSED_COLUMNS)
+    decoded = decode_records(load_records(spark, base_dir), carry=("value",))
+    rejected = ~is_parsed(F.col("reason"))
+    out = decoded.select(
+        *PARSED_COLUMNS,
+        F.when(rejected, F.col("reason")).alias("reason"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("ok")).alias("status"))
+    (out.distinct().write.mode("overwrite").partitionBy("status").parquet(root))
+    return spark.read.parquet(f"{root}/status=ok").select(*PARSED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined records written by ``ingest_access_log``."""
+    return (spark.read.parquet(f"{root}/status=rejected")
+            .select(*COORDINATES, "arrival_ts", "reason", "value"))
 
 
 def clean_access_log(spark: SparkSession, base_dir: str) -> DataFrame:

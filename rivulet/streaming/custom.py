@@ -17,8 +17,6 @@ rows.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-
 import pyarrow.parquet as pq
 from pyarrow import fs as pafs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -63,7 +61,9 @@ class TableStreamReader(DataSourceStreamReader):
         step = max(1, -(-(hi - lo) // self.num_partitions))
         return [RangePartition(s, min(s + step, hi)) for s in range(lo, hi, step)]
 
-    def read(self, partition: RangePartition) -> Iterator[tuple]:
+    def read(self, partition: RangePartition):
+        """The partition's rows as Arrow record batches, read row group by
+        row group (only the groups overlapping the partition's range)."""
         names = self.schema.fieldNames()
         source = _open_parquet(self.path)
         position = 0
@@ -76,8 +76,7 @@ class TableStreamReader(DataSourceStreamReader):
             table = source.read_row_group(group, columns=names)
             lo = max(partition.start, first) - first
             hi = min(partition.end, last) - first
-            for row in table.slice(lo, hi - lo).to_pylist():
-                yield tuple(row[n] for n in names)
+            yield from table.slice(lo, hi - lo).to_batches()
 
     def commit(self, end: dict) -> None:
         """Nothing is held between batches; offsets live in the checkpoint."""

@@ -87,3 +87,16 @@ def test_documents_of_flagship(spark, small_dir):
     for r in rows:
         body = by_id[f"{r.time_ms}-{r.domain}"]
         assert body == {"time": str(r.time_ms), "domain": r.domain, "traffic": r.traffic}
+
+
+def test_ingest_writes_typed_rows_and_quarantine(spark, small_dir):
+    from rivulet.plans.access_log import (
+        ingest_access_log, parse_records, quarantine_records, read_quarantine)
+    root = tempfile.mkdtemp() + "/ingest"
+    typed = ingest_access_log(spark, small_dir, root)
+    records = load_records(spark, small_dir)
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, parse_records(records).collect()))
+    stored = read_quarantine(spark, root)
+    assert sorted(map(tuple, stored.collect())) == sorted(
+        map(tuple, quarantine_records(records).select(*stored.columns).collect()))
+    assert stored.count() > 0
