@@ -68,9 +68,14 @@ def arrival_lag_stats(spark: SparkSession, base_dir: str,
 
 
 def approx_distinct_ips_per_domain_hour(spark: SparkSession, base_dir: str,
-                                        rsd: float = 0.01) -> DataFrame:
+                                        rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct client addresses per domain and
-    hour; ``-`` (no address) is ignored."""
+    hour; ``-`` (no address) is ignored.
+
+    The sketch is a fixed-size buffer per group, merged across tasks.  With
+    a relative standard deviation of 2% about 99% of estimates fall within
+    5% of the exact count; halving ``rsd`` quadruples every group's sketch.
+    """
     valid = valid_rows(load_records(spark, base_dir), extra=("ip",))
     ip = F.when(F.col("ip") != "-", F.col("ip"))
     return (valid.groupBy("domain", _hour().alias("hour_start"))
