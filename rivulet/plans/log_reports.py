@@ -24,6 +24,7 @@ from rivulet.plans.access_log import (
     with_log_ctes,
 )
 from rivulet.plans.traffic import minute_totals
+from rivulet.session import shared_dir
 
 
 def _hour(col: str = "event_ts"):
@@ -131,15 +132,20 @@ def domain_hour_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic of every domain in every hour of the covered period, zero
     where nothing arrived.
 
-    The period bounds are scalar subqueries; each domain expands its own
+    The period bounds are a scalar subquery; each domain expands its own
     hour sequence, and the real totals are merged in by one aggregation
     (no join, no cross product of two tables).
     """
     valid = valid_rows(load_records(spark, base_dir)).withColumn("hour_start", _hour())
-    actual = valid.groupBy("domain", "hour_start").agg(F.sum("traffic").alias("traffic"))
-    first = actual.select(F.min("hour_start")).scalar()
-    last = actual.select(F.max("hour_start")).scalar()
-    hours = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
+    # Domains x hours rows at most: checkpointed once, so the bounds, the
+    # domain list and the merge all read it instead of re-scanning the log.
+    shared_dir(spark)
+    actual = (valid.groupBy("domain", "hour_start").agg(F.sum("traffic").alias("traffic"))
+              .checkpoint(eager=True))
+    bounds = actual.select(F.struct(F.min("hour_start").alias("first"),
+                                    F.max("hour_start").alias("last"))).scalar()
+    hours = F.sequence(bounds.getField("first"), bounds.getField("last"),
+                       F.expr("INTERVAL 1 HOUR"))
     grid = (actual.select("domain").distinct()
             .select("domain", F.explode(hours).alias("hour_start"),
                     F.lit(0).cast("bigint").alias("traffic")))
