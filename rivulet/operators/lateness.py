@@ -44,24 +44,22 @@ def number_bucket(seq: Column, width: int = 65536) -> Column:
 
 
 def range_buckets(df: DataFrame, order_cols: Sequence[str], dedupe: bool = False,
-                  ranges: int | None = None, ranges_per_partition: int = 8) -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Cut the rows into contiguous, similar-sized ranges of ``order_cols``
     and number the ranges in order (column ``BUCKET``), materialised.
 
     Range boundaries come from a sample of the full order key, so rows that
     tie on the leading columns (a burst in one arrival second) are still
     split by the later ones, and no range holds a hot share of the data.
-    Several ranges go to each shuffle partition, which evens out the hashing
-    of range numbers onto partitions later.  Exact copies share their order
-    key and hence their range, so ``dedupe`` drops them without a further
-    shuffle.  The checkpoint fixes the numbering (it comes from the physical
-    partition) and cuts the lineage.
+    Without ``ranges`` adaptive execution sizes them (it merges only
+    neighbouring ranges, so the numbering stays in order).  Exact copies
+    share their order key and hence their range, so ``dedupe`` drops them
+    without a further shuffle.  The checkpoint fixes the numbering (it comes
+    from the physical partition) and cuts the lineage.
     """
     spark = df.sparkSession
-    if ranges is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranges = max(1, partitions * ranges_per_partition)
-    ranged = df.repartitionByRange(ranges, *order_cols)
+    ranged = (df.repartitionByRange(ranges, *order_cols) if ranges
+              else df.repartitionByRange(*order_cols))
     if dedupe:
         ranged = ranged.distinct()
     ranged = ranged.withColumn(BUCKET, F.spark_partition_id().cast("long"))
@@ -113,6 +111,10 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
         BUCKET, F.max("_bucket_high").over(before).alias("_before_bucket"),
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_rows_before"))
 
+    if materialize:
+        # Range-partition the range numbers: each task gets a run of whole
+        # ranges of similar total size, and the window needs no other shuffle.
+        staged = staged.repartitionByRange(BUCKET)
     ordered = Window.partitionBy(BUCKET).orderBy(*order_cols)
     within = ordered.rowsBetween(Window.unboundedPreceding, -1)
     marked = staged.withColumn("_within_bucket", F.max(event_col).over(within))
