@@ -93,3 +93,40 @@ def test_code_window_stream_equals_batch(spark, small_dir, chunks):
     job.run_available(stream_table(spark, folder, "code_events", max_files_per_trigger=1))
     assert _rows(job.summary()) == _rows(code_window_summary(spark, small_dir))
     assert _rows(job.late_rows()) == _rows(code_late_rows(spark, small_dir))
+
+
+def test_crash_in_the_middle_of_a_batch_then_restart(spark, small_dir):
+    """A failure after a batch wrote its results but before it wrote its
+    state makes Spark replay the batch on restart; the replay must leave
+    the outputs as an uninterrupted run would."""
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    stage_chunks(_records(small_dir), folder, "log_records", 4, ORDER)
+
+    class CrashOnce(DomainTrafficStream):
+        crashed = False
+
+        def _write_state(self, df, batch_id, part):
+            if batch_id == 2 and part == "carry" and not CrashOnce.crashed:
+                CrashOnce.crashed = True
+                raise RuntimeError("injected failure for the test")
+            super()._write_state(df, batch_id, part)
+
+    job = CrashOnce(spark, root)
+    query = job.start(read_topic_stream(spark, folder, max_files_per_trigger=1),
+                      available_now=True)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert CrashOnce.crashed
+    job = _run(spark, folder, root, 1)
+    job.flush()
+    want = domain_traffic_per_minute(spark, small_dir)
+    assert _rows(job.results()) == _rows(want)
+    assert _rows(job.store.current()) == _rows(to_documents(want))
+
+
+def test_stream_on_odd_tables(spark, odd_dir):
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    stage_chunks(_records(odd_dir), folder, "log_records", 3, ORDER)
+    job = _run(spark, folder, root, 1)
+    job.flush()
+    assert _rows(job.results()) == _rows(domain_traffic_per_minute(spark, odd_dir))
