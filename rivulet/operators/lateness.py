@@ -44,7 +44,7 @@ def number_bucket(seq: Column, width: int = 65536) -> Column:
 
 
 def range_buckets(df: DataFrame, order_cols: Sequence[str], dedupe: bool = False,
-                  ranges: int | None = None) -> DataFrame:
+                  ranges: int | None = None, keep: str = "checkpoint") -> DataFrame:
     """Cut the rows into contiguous, similar-sized ranges of ``order_cols``
     and number the ranges in order (column ``BUCKET``), materialised.
 
@@ -54,8 +54,12 @@ def range_buckets(df: DataFrame, order_cols: Sequence[str], dedupe: bool = False
     Without ``ranges`` adaptive execution sizes them (it merges only
     neighbouring ranges, so the numbering stays in order).  Exact copies
     share their order key and hence their range, so ``dedupe`` drops them
-    without a further shuffle.  The checkpoint fixes the numbering (it comes
-    from the physical partition) and cuts the lineage.
+    without a further shuffle.
+
+    The numbering comes from the physical partition, so it is fixed before
+    use: ``keep="checkpoint"`` writes the rows to the session's checkpoint
+    folder (cutting the lineage), ``keep="cache"`` caches and counts them for
+    short-lived use such as one micro-batch (the caller unpersists).
     """
     spark = df.sparkSession
     ranged = (df.repartitionByRange(ranges, *order_cols) if ranges
@@ -63,12 +67,16 @@ def range_buckets(df: DataFrame, order_cols: Sequence[str], dedupe: bool = False
     if dedupe:
         ranged = ranged.distinct()
     ranged = ranged.withColumn(BUCKET, F.spark_partition_id().cast("long"))
+    if keep == "cache":
+        ranged = ranged.cache()
+        ranged.count()
+        return ranged
     shared_dir(spark)
     return ranged.checkpoint(eager=True)
 
 
 def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
-                      bucket: Column, out_col: str = "earlier_high",
+                      bucket: Column | None = None, out_col: str = "earlier_high",
                       dedupe_keys: Sequence[str] | None = None,
                       num_partitions: int | None = None,
                       rank_col: str | None = None,
@@ -76,7 +84,8 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
     """Add ``out_col``: the highest ``event_col`` among rows strictly
     earlier in ``order_cols`` order (null for the first row).
 
-    ``bucket`` must be non-decreasing along ``order_cols``.  With
+    ``bucket`` must be non-decreasing along ``order_cols``; without it the
+    input must already carry range numbers from ``range_buckets``.  With
     ``dedupe_keys``, copies (rows equal on those keys, and therefore equal
     in every column) are dropped first by a hash-based ``distinct`` inside
     the bucket partitioning; copies share their arrival time and so their
@@ -93,9 +102,12 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
     instead of recomputing the input twice.  Without it (micro-batches,
     already cached) ``bucket`` groups the rows.
     """
+    ranged = materialize or bucket is None
     if materialize:
         staged = range_buckets(df, order_cols, dedupe=bool(dedupe_keys),
                                ranges=num_partitions)
+    elif bucket is None:
+        staged = df
     else:
         staged = df.withColumn(BUCKET, bucket)
         staged = (staged.repartition(num_partitions, BUCKET) if num_partitions
@@ -111,7 +123,7 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
         BUCKET, F.max("_bucket_high").over(before).alias("_before_bucket"),
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_rows_before"))
 
-    if materialize:
+    if ranged:
         # Range-partition the range numbers: each task gets a run of whole
         # ranges of similar total size, and the window needs no other shuffle.
         staged = staged.repartitionByRange(BUCKET)
@@ -129,7 +141,7 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
 
 
 def mark_late(df: DataFrame, event_col: str, order_cols: Sequence[str],
-              window_end: Column, delay_seconds: int, bucket: Column,
+              window_end: Column, delay_seconds: int, bucket: Column | None = None,
               dedupe_keys: Sequence[str] | None = None,
               watermark_col: str = "watermark", rank_col: str | None = None,
               materialize: bool = False) -> DataFrame:

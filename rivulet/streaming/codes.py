@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.lateness import number_bucket
 from rivulet.plans.codes import DELAY_SECONDS, WINDOW_SECONDS, parse_codes
 from rivulet.streaming.exact_windows import ExactWindowStream, emit_partitioned
 
@@ -33,8 +32,6 @@ class CodeWindowStream(ExactWindowStream):
     def rows(self, lines: DataFrame) -> DataFrame:
         return parse_codes(lines)
 
-    def bucket(self):
-        return number_bucket(F.col("seq"))
 
     def partial(self, counted: DataFrame) -> DataFrame:
         return (counted.groupBy("window_start", "window_end", "code")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.lateness import time_bucket
 from rivulet.plans.access_log import ARRIVAL_ORDER, COORDINATES, valid_rows
 from rivulet.plans.traffic import DELAY_SECONDS, PER_MINUTE_COLUMNS, WINDOW_SECONDS, to_documents
 from rivulet.sinks.documents import DocumentStore
@@ -74,8 +73,6 @@ class DomainTrafficStream(ExactWindowStream):
     def rows(self, records: DataFrame) -> DataFrame:
         return valid_rows(records, dedupe=False)
 
-    def bucket(self):
-        return time_bucket(F.col("arrival_ts"))
 
     def partial(self, counted: DataFrame) -> DataFrame:
         key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.lateness import number_bucket
 from rivulet.plans.words import socket_tokens
 from rivulet.streaming.exact_windows import ExactWindowStream, emit_partitioned
 
@@ -41,8 +40,6 @@ class WindowedWordCount(ExactWindowStream):
         socket = lines.where(F.col("source") == "socket")
         return socket_tokens(socket, lower=False).withColumnRenamed("token", "word")
 
-    def bucket(self):
-        return number_bucket(F.col("line_id"))
 
     def partial(self, counted: DataFrame) -> DataFrame:
         return (counted.groupBy("window_start", "window_end", "word")
