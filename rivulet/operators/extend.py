@@ -123,9 +123,31 @@ def fold_windows(df: DataFrame, keys: list[str], ts_col: str, seconds: float,
 _SHIPPED: dict[str, dict[str, str]] = {}
 
 
-def ship_file(spark: SparkSession, path: str) -> str:
+# Largest file or folder sent to every worker (bytes).
+SHIP_MAX_BYTES = 512 * 1024 * 1024
+
+
+def shipped_size(path: str) -> int:
+    """Total bytes of a file or folder (local path or file system URI)."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = (pafs.FileSystem.from_uri(path) if "://" in path
+                        else (pafs.LocalFileSystem(), path))
+    info = filesystem.get_file_info(base)
+    if info.type == pafs.FileType.File:
+        return info.size
+    entries = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+    return sum(e.size or 0 for e in entries if e.type == pafs.FileType.File)
+
+
+def ship_file(spark: SparkSession, path: str, max_bytes: int = SHIP_MAX_BYTES) -> str:
     """Send a file or folder (local path or a shared file system URI) to
-    every worker; returns its name there."""
+    every worker, after checking its size against ``max_bytes`` (a copy
+    lands on every executor); returns its name there."""
+    size = shipped_size(path)
+    if size > max_bytes:
+        raise ValueError(f"{path} holds {size} bytes, more than {max_bytes} to ship to "
+                         "every worker; join it as a table instead")
     spark.sparkContext.addFile(path, recursive=True)
     return path.rstrip("/").rsplit("/", 1)[-1]
 

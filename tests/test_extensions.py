@@ -106,3 +106,11 @@ def test_branches_partition_non_null_readings(spark, small_dir, branch, other):
     two = select_route(tagged, other).count()
     non_null = read_table(spark, small_dir, "keyed_readings").where("value IS NOT NULL").count()
     assert one + two == non_null
+
+
+def test_ship_file_refuses_oversized_files(spark, tmp_path):
+    from rivulet.operators.extend import ship_file
+    big = tmp_path / "lookup.tsv"
+    big.write_text("a\tb\n" * 100)
+    with pytest.raises(ValueError):
+        ship_file(spark, str(big), max_bytes=10)
