@@ -35,8 +35,6 @@ COORDINATES = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["arrival_ts", "topic", "partition", "offset"]
 # Names of the seven log fields, in line order.
 LOG_FIELDS = ["tag", "region", "level", "time", "ip", "domain", "traffic"]
-# Reject reasons, in the order they are checked.
-REASONS = ["not_utf8", "too_few_fields", "bad_traffic", "bad_time", "not_error"]
 
 PARSED_COLUMNS = ["topic", "partition", "offset", "arrival_ts", "tag", "region",
                   "level", "event_ts", "ip", "domain", "traffic"]

@@ -54,3 +54,66 @@ def test_gzip_text_read_by_extension(spark):
     spark.range(0, 50).select(F.col("id").cast("string").alias("value")).write.option(
         "compression", "gzip").text(out)
     assert sorted(int(r.value) for r in read_text_tree(spark, out).collect()) == list(range(50))
+
+
+def test_csv_files_with_explicit_schema(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from rivulet.sources.csv_lines import read_csv_files
+    # Made-up person file for the test, with a quoted name and a bad age.
+    (tmp_path / "p.csv").write_text('name,age,job,salary\n"Smith, J",30,dev,100\nbob,n/a,ops,5\n')
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType()),
+                           T.StructField("job", T.StringType()), T.StructField("salary", T.IntegerType())])
+    rows = read_csv_files(spark, str(tmp_path), schema).collect()
+    good = [r for r in rows if r._corrupt_record is None]
+    bad = [r for r in rows if r._corrupt_record is not None]
+    assert [(r.name, r.age, r.job, r.salary) for r in good] == [("Smith, J", 30, "dev", 100)]
+    assert len(bad) == 1
+
+
+def test_cells_round_trip(spark, tmp_path):
+    from rivulet.sinks.cells import to_cells, write_cells
+    from rivulet.sources.cells import scan_cells
+    # Made-up students for the test; the second version of row 1 wins.
+    students = spark.createDataFrame([("1", "Ann", 20, 10), ("2", "Bo", 30, 10), ("1", "Ann", 21, 20)],
+                                     "id string, name string, age int, v long")
+    cells = to_cells(students, F.col("id"), "o", {"name": F.col("name"),
+                                                   "age": F.col("age").cast("string")}, F.col("v"))
+    path = str(tmp_path / "cells")
+    write_cells(cells, path)
+    got = sorted(map(tuple, scan_cells(spark.read.parquet(path), "o", ["name", "age"]).collect()))
+    assert got == [("1", "Ann", "21"), ("2", "Bo", "30")]
+
+
+def test_union_all_keeps_duplicates(spark):
+    from rivulet.operators.relational import union_all
+    a = spark.createDataFrame([(1,), (2,)], "x int")
+    assert sorted(r.x for r in union_all(a, a, a).collect()) == [1, 1, 1, 2, 2, 2]
+
+
+def test_clean_rows_of_a_parsed_table(spark, small_dir):
+    from rivulet.plans.access_log import clean_rows, load_records, parse_records, valid_rows
+    records = load_records(spark, small_dir)
+    got = sorted(map(tuple, clean_rows(parse_records(records)).collect()))
+    assert got == sorted(map(tuple, valid_rows(records).collect()))
+
+
+def test_streaming_publish_and_console(spark, tmp_path):
+    from rivulet.sinks.console import console_stream
+    from rivulet.sinks.topic import publish_stream, to_messages
+    from rivulet.tables import stream_table
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = stream_table(spark, data, "word_lines")
+    messages = to_messages(lines, "words", F.col("source"), F.col("value"))
+    query = publish_stream(messages, str(tmp_path / "ckpt"), path=str(tmp_path / "topic"))
+    query.processAllAvailable()
+    query.stop()
+    published = spark.read.parquet(str(tmp_path / "topic"))
+    assert published.count() == spark.read.parquet(os.path.join(data, "word_lines.parquet")).count()
+    # The console sink prints from the JVM; check that it consumed the rows.
+    shown = console_stream(lines.select("value"), rows=2)
+    shown.processAllAvailable()
+    consumed = sum(p["numInputRows"] for p in shown.recentProgress)
+    shown.stop()
+    assert consumed == published.count()
