@@ -28,7 +28,8 @@ class UpsertTable:
         self.version = version
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.select(*self.schema.fieldNames())
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        (rows.select(*self.schema.fieldNames()).coalesce(cores)
          .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
