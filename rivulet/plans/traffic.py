@@ -10,7 +10,7 @@ document under the id ``time_ms-domain``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,14 +69,21 @@ def domain_traffic_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     return aggregate_minutes(marked.where(~F.col("is_late")))
 
 
-def late_log_rows_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid rows the flagship does not count, with the watermark that
-    excluded them.  The row count is also reported as an observed metric."""
+def late_rows_observed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Observation]:
+    """Late rows, and an observation whose ``dropped_rows`` metric counts
+    them once the rows have been computed."""
     marked = mark_late_rows(load_records(spark, base_dir))
     late = marked.where(F.col("is_late")).select(
         *COORDINATES, "event_ts", "domain", "traffic", "window_start", "watermark")
-    # Named observation: the count reaches query listeners as a metric.
-    return late.observe("late_log_rows", F.count(F.lit(1)).alias("dropped_rows"))
+    observation = Observation("late_log_rows")
+    return late.observe(observation, F.count(F.lit(1)).alias("dropped_rows")), observation
+
+
+def late_log_rows_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid rows the flagship does not count, with the watermark that
+    excluded them; their number is reported as the ``late_log_rows``
+    observed metric of the query that computes them."""
+    return late_rows_observed(spark, base_dir)[0]
 
 
 def minute_totals(records: DataFrame) -> DataFrame:

@@ -100,3 +100,9 @@ def test_ingest_writes_typed_rows_and_quarantine(spark, small_dir):
     assert sorted(map(tuple, stored.collect())) == sorted(
         map(tuple, quarantine_records(records).select(*stored.columns).collect()))
     assert stored.count() > 0
+
+
+def test_late_rows_metric_counts_the_rows(spark, small_dir):
+    late, observation = traffic.late_rows_observed(spark, small_dir)
+    rows = late.collect()
+    assert observation.get["dropped_rows"] == len(rows) > 0
