@@ -9,16 +9,19 @@ The highest earlier event time is a prefix maximum over a global order.  A
 window function without ``partitionBy`` would move every row into one task,
 so the prefix is computed in two levels instead:
 
-1. rows are hash-partitioned by an arrival *bucket* (a coarse, monotone
-   function of the order, such as the arrival second);
-2. per bucket, the maximum event time is aggregated; those per-bucket maxima
-   (one row per bucket, so bounded by the time span covered, not by the
-   data volume) get a running maximum over the bucket order;
+1. rows are cut into *buckets*: contiguous pieces of the order.  By default
+   these are sampled ranges of the exact order key (``range_buckets``), so
+   even a burst of rows sharing one arrival second is split; a coarse
+   monotone function of the order (``time_bucket``, ``number_bucket``) can
+   be used instead when no group can be hot;
+2. per bucket, the maximum event time and the row count are aggregated, and
+   a running maximum and running count over the few bucket rows give what
+   came before each bucket;
 3. within each bucket, a windowed running maximum over the exact order gives
-   the rest.
+   the rest (and a row number, for an exact global rank).
 
-The repartition in step 1 also serves the optional de-duplication: copies of
-a record share their arrival bucket, so dropping them needs no extra shuffle.
+Copies of a record share its place in the order, so they fall into one
+bucket and are dropped without an extra shuffle.
 """
 
 from __future__ import annotations
@@ -84,12 +87,11 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
     """Add ``out_col``: the highest ``event_col`` among rows strictly
     earlier in ``order_cols`` order (null for the first row).
 
-    ``bucket`` must be non-decreasing along ``order_cols``; without it the
-    input must already carry range numbers from ``range_buckets``.  With
-    ``dedupe_keys``, copies (rows equal on those keys, and therefore equal
-    in every column) are dropped first by a hash-based ``distinct`` inside
-    the bucket partitioning; copies share their arrival time and so their
-    bucket.
+    ``bucket`` must be non-decreasing along ``order_cols``; without it (and
+    without ``materialize``) the input must already carry range numbers from
+    ``range_buckets``, copies already dropped.  With ``dedupe_keys``, copies
+    (rows equal on those keys, and therefore equal in every column) are
+    dropped by a hash-based ``distinct`` inside the bucket partitioning.
 
     ``rank_col`` adds each row's exact 0-based position in the global
     order (earlier buckets' row counts plus the row number in its bucket), a
@@ -99,8 +101,8 @@ def with_earlier_high(df: DataFrame, event_col: str, order_cols: Sequence[str],
     cut into sampled ranges of the exact order (see ``range_buckets``) and
     checkpointed to the session's checkpoint folder, so no bucket can be
     hot and the per-bucket summary and the per-row pass read the rows back
-    instead of recomputing the input twice.  Without it (micro-batches,
-    already cached) ``bucket`` groups the rows.
+    instead of recomputing the input twice.  Micro-batches pass rows
+    already cut by ``range_buckets(..., keep="cache")``.
     """
     ranged = materialize or bucket is None
     if materialize:
