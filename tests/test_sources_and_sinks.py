@@ -117,3 +117,21 @@ def test_streaming_publish_and_console(spark, tmp_path):
     consumed = sum(p["numInputRows"] for p in shown.recentProgress)
     shown.stop()
     assert consumed == published.count()
+
+
+def test_kafka_options_for_start_positions():
+    import datetime as dt
+
+    from rivulet.sources.topic import kafka_options
+    earliest = kafka_options("broker:9092", ["access-edge", "access-origin"])
+    assert earliest["subscribe"] == "access-edge,access-origin"
+    assert earliest["startingOffsets"] == "earliest"
+    at = kafka_options("broker:9092", ["access-edge"], dt.datetime(2026, 3, 5))
+    assert at["startingTimestamp"] == "1772668800000" and "startingOffsets" not in at
+
+
+def test_messages_are_utf8_key_and_value(spark):
+    from rivulet.sinks.topic import to_messages
+    df = spark.createDataFrame([("café.example", "line")], "d string, v string")
+    row = to_messages(df, "out", F.col("d"), F.col("v")).first()
+    assert (row.topic, bytes(row.key), bytes(row.value)) == ("out", "café.example".encode(), b"line")
