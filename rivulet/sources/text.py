@@ -13,3 +13,14 @@ def read_text_tree(spark: SparkSession, path: str, recursive: bool = True) -> Da
     extension (one task per gzip file, since gzip cannot be split).
     """
     return spark.read.option("recursiveFileLookup", recursive).text(path)
+
+
+def stream_text_lines(spark: SparkSession, path: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded stream of text lines (column ``value``) from files arriving
+    in ``path``; each new file's lines enter the next micro-batch.  The
+    checkpointed file log means a restart does not read a file twice."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)

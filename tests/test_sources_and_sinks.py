@@ -135,3 +135,20 @@ def test_messages_are_utf8_key_and_value(spark):
     df = spark.createDataFrame([("café.example", "line")], "d string, v string")
     row = to_messages(df, "out", F.col("d"), F.col("v")).first()
     assert (row.topic, bytes(row.key), bytes(row.value)) == ("out", "café.example".encode(), b"line")
+
+
+def test_text_line_stream_reads_arriving_files(spark, tmp_path):
+    from rivulet.sources.text import stream_text_lines
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    # Made-up lines for the test.
+    (folder / "a.txt").write_text("hello flink\nhello spark\n")
+    query = (stream_text_lines(spark, str(folder), max_files_per_trigger=1).writeStream
+             .format("memory").queryName("arriving_lines")
+             .option("checkpointLocation", str(tmp_path / "ckpt")).start())
+    query.processAllAvailable()
+    (folder / "b.txt").write_text("hello again\n")
+    query.processAllAvailable()
+    query.stop()
+    got = sorted(r.value for r in spark.sql("SELECT value FROM arriving_lines").collect())
+    assert got == ["hello again", "hello flink", "hello spark"]
