@@ -106,3 +106,34 @@ def test_changelog_pairs(spark):
     got = sorted(map(tuple, changelog(occ).collect()))
     assert got == [(1, 1, True, "a", 1), (2, 1, True, "b", 1), (3, 1, False, "a", 1),
                    (3, 1, True, "a", 2)]
+
+
+# Made-up device readings for the test, one per micro-batch in this order
+# (code, event time in ms).
+TRACE = [61000, 72000, 60500, 72999, 73000, 62000, 61500, 200000]
+
+
+def test_code_windows_follow_the_per_row_rule(spark, tmp_path):
+    import pyarrow as pa
+
+    from rivulet.plans.codes import mark_late_codes, parse_codes
+    from rivulet.streaming.codes import CodeWindowStream
+    from rivulet.tables import stream_table
+    from tests.streaming_support import stage_chunks
+
+    arrival = dt.datetime(2026, 3, 2)
+    lines = pa.table({"seq": list(range(1, len(TRACE) + 1)),
+                      "arrival_ts": [arrival + dt.timedelta(seconds=i) for i in range(len(TRACE))],
+                      "value": [f"a,{ms}" for ms in TRACE]})
+    marked = mark_late_codes(parse_codes(spark.createDataFrame(lines.to_pandas()))).collect()
+    assert sorted(r.time_ms for r in marked if r.is_late) == [61500, 62000]
+
+    folder = str(tmp_path / "in")
+    stage_chunks(lines, folder, "code_events", len(TRACE), ["seq"])
+    job = CodeWindowStream(spark, str(tmp_path / "out"))
+    job.run_available(stream_table(spark, folder, "code_events", max_files_per_trigger=1))
+    windows = sorted((int(r.window_start.replace(tzinfo=UTC).timestamp() * 1000), r.rows)
+                     for r in job.summary().collect())
+    # The window [60000, 63000) keeps 2 rows: the reading at 62000 arrives
+    # when the highest earlier time is 73000, so 63000 <= 73000 - 10000.
+    assert windows == [(60000, 2), (72000, 3), (198000, 1)]
