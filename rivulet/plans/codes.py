@@ -42,20 +42,24 @@ def split_codes(lines: DataFrame) -> DataFrame:
 
 
 def parse_codes(lines: DataFrame) -> DataFrame:
+    """Typed code events of the valid lines."""
     return keep_where(split_codes(lines), F.col("reason").isNull(), CODE_COLUMNS)
 
 
 def quarantine_codes(lines: DataFrame) -> DataFrame:
+    """Unparsable code lines with their reason."""
     return keep_where(split_codes(lines), F.col("reason").isNotNull(),
                       ["seq", "arrival_ts", "value", "reason"])
 
 
 def load_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed code events of the table in ``base_dir`` (UTC session)."""
     use_utc(spark)
     return parse_codes(read_table(spark, base_dir, "code_events"))
 
 
 def parse_code_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid ``code,time_ms`` lines as typed rows with their event time."""
     return load_codes(spark, base_dir)
 
 
@@ -72,6 +76,7 @@ def ingest_code_events(spark: SparkSession, base_dir: str, target: str | None =
 
 def mark_late_codes(codes: DataFrame, window_seconds: int = WINDOW_SECONDS,
                     delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Code events with their window, ``watermark`` and ``is_late`` (seq order)."""
     start, end = tumbling(F.col("event_ts"), window_seconds)
     staged = codes.withColumn("window_start", start).withColumn("window_end", end)
     return mark_late(staged, "event_ts", ["seq"], F.col("window_end"), delay_seconds,

@@ -79,6 +79,7 @@ def words_of_line(row: dict):
 
 
 def user_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the example user flat map over every text line."""
     ship_package(spark)
     lines = read_table(spark, base_dir, "word_lines").select("line_id", "source", "value")
     return flat_map(lines, words_of_line, FLAT_MAP_SCHEMA)

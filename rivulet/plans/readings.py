@@ -22,11 +22,13 @@ SEQ_BUCKET = 65536
 
 
 def load_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings table of ``base_dir`` (UTC session)."""
     use_utc(spark)
     return read_table(spark, base_dir, "keyed_readings")
 
 
 def seq_bucket(width: int = SEQ_BUCKET):
+    """Bucket of the arrival sequence used by the running totals."""
     return F.floor(F.col("seq") / width)
 
 

@@ -33,6 +33,7 @@ PER_MINUTE_COLUMNS = ["window_start", "window_end", "domain", "time_ms", "traffi
 
 
 def with_minute(rows: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Add the tumbling window (start and end) of ``event_ts``."""
     start, end = tumbling(F.col("event_ts"), seconds)
     return rows.withColumn("window_start", start).withColumn("window_end", end)
 
@@ -114,6 +115,7 @@ def write_backfill(totals: DataFrame, path: str) -> None:
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """The date-partitioned minute totals written by the backfill."""
     return (spark.read.schema(BACKFILL_SCHEMA).parquet(path)
             .select("event_date", "window_start", "domain", "traffic", "rows"))
 

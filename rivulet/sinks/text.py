@@ -20,6 +20,7 @@ def write_lines_sharded(lines: DataFrame, path: str, files: int,
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` (column ``line``)."""
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

@@ -16,6 +16,7 @@ MESSAGE_COLUMNS = ["topic", "key", "value"]
 
 
 def to_messages(rows: DataFrame, topic: str, key: Column, value: Column) -> DataFrame:
+    """Rows as topic messages: topic name, UTF-8 key and value bytes."""
     return rows.select(F.lit(topic).alias("topic"),
                        F.encode(key, "UTF-8").alias("key"),
                        F.encode(value, "UTF-8").alias("value"))

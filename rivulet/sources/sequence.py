@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
+    """A DataFrame of literal rows with an explicit schema."""
     return spark.createDataFrame(list(rows), schema)
 
 

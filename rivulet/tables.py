@@ -87,6 +87,7 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of one table's Parquet file in ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
