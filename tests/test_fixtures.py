@@ -137,3 +137,16 @@ def test_code_windows_follow_the_per_row_rule(spark, tmp_path):
     # The window [60000, 63000) keeps 2 rows: the reading at 62000 arrives
     # when the highest earlier time is 73000, so 63000 <= 73000 - 10000.
     assert windows == [(60000, 2), (72000, 3), (198000, 1)]
+
+
+def test_merging_students_twice_changes_nothing(spark):
+    from rivulet.plans.students import merge_latest
+    # Made-up student rows for the test; id 1 is re-sent with a new age.
+    first = spark.createDataFrame([(1, "Ann", 20, 1), (2, "Bo", 30, 2)],
+                                  "id long, name string, age int, line_id long")
+    second = spark.createDataFrame([(1, "Ann", 21, 3)], "id long, name string, age int, line_id long")
+    once = merge_latest(merge_latest(None, first), second)
+    twice = merge_latest(once, second)
+    rows = sorted(map(tuple, once.collect()))
+    assert rows == [(1, "Ann", 21, 3), (2, "Bo", 30, 2)]
+    assert sorted(map(tuple, twice.collect())) == rows
