@@ -41,7 +41,7 @@ REMEMBERED = 400_000
 def opened(path: str, mode: str):
     """Open a path or URI of any file system that pyarrow knows."""
     store, name = fs.FileSystem.from_uri(path if ":" in path else f"file://{path}")
-    return store.open_output_stream(name) if mode == "w" else store.open_input_file(name)
+    return store.open_output_stream(name, compression=None) if mode == "w" else store.open_input_file(name)
 
 
 def checksum(data: bytes) -> int:
