@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, fingerprints, mixing, neighbours, token_files
+from rivulet.llm import decontamination, fingerprints, languages, mixing, neighbours, passages, similarity, token_files
 from rivulet.llm.storage import corpus, word_count
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth that models aren't learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at weights
     1, 2, 3 in turn and the corpus's own size."""
@@ -67,3 +72,26 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of documents that share three quarters of their five-word
+    shingles, directly or through others."""
+    return similarity.similar_documents(corpus(spark, base_dir)).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more
+    that occur more than once."""
+    return passages.remove_repeats(corpus(spark, base_dir)).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each document, learned from four fifths of the labelled ones."""
+    docs = corpus(spark, base_dir).select("doc_id", "text", "lang")
+    filters = languages.learn(docs.where(~held_out()))
+    return languages.identify(docs.select("doc_id", "text"), filters).select(
+        "doc.doc_id", F.col("language").alias("lang_pred"), "score", "share").select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "share")

@@ -75,7 +75,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 _byte_keys = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _place = np.uint64(0xD6E8FEB86659FD93)
-_places = np.ones(64, np.uint64)
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -85,6 +84,9 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+_places = powers(_place, 64)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and each text's bounds in them; null is empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -145,6 +147,23 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
+class Known:
+    """A set of hashes that arrays are tested against."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.sort(hashes)
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.hashes >> np.uint64(44)] = True
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        out = self.maybe[hashes >> np.uint64(44)]
+        at = np.flatnonzero(out)
+        if len(at):
+            place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+            out[at] = self.hashes[place] == hashes[at]
+        return out
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``PIECE_BYTES`` of text, or one row."""
     for batch in batches:
@@ -157,3 +176,27 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "key") -> Iterator[pa.Table]:
+    """Regroup batches of rows sorted by ``key`` so that none parts a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch[key].to_numpy(zero_copy_only=False)
+        last = int(np.searchsorted(values, values[-1]))  # where the last key starts
+        if last or held and held[-1][key][-1].as_py() != values[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def binary(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose entry i holds ``rows[bounds[i]:bounds[i + 1]]``."""
+    rows = np.ascontiguousarray(rows)
+    width = rows.itemsize * (rows.shape[1] if rows.ndim > 1 else 1)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((np.asarray(bounds) * width).astype(np.int32)), pa.py_buffer(rows)])

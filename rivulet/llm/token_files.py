@@ -10,10 +10,12 @@ end and then unpacks only the documents asked for.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,9 @@ CHECKSUMS = 0x80           # flag: the seek table has checksums
 FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers before it starts afresh; about
+#: 200 bytes each.
+REMEMBERED = 800_000
 
 
 def opened(path: str, mode: str):
@@ -109,6 +112,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark spreads the work
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -133,6 +137,12 @@ class Encoder:
             yield b"".join(map(self.known.__getitem__, words)) + self.end
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_json: str, end_id: int, by_word: bool) -> Encoder:
+    """The worker's encoder, which tasks that follow each other share."""
+    return Encoder(tokenizer_json, end_id, by_word)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None,
                       key: str = "doc_id", text: str = "text", by_word: bool = False) -> DataFrame:
     """Encode ``docs`` and write the ids in ascending key order.
@@ -159,7 +169,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
                 store, _ = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
                 store.create_dir(root, recursive=True)
                 path = f"{folder}/{uuid.uuid4().hex}.zst"
-                writer, encoder = TokenFileWriter(path), Encoder(model.value, end_id, by_word)
+                writer, encoder = TokenFileWriter(path), encoder_for(model.value, end_id, by_word)
             for doc, ids in zip(batch["key"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 writer.add(doc, ids)
                 tokens += len(ids) // 4
