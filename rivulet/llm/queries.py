@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, fingerprints, languages, mixing, neighbours, passages, similarity, token_files
+from rivulet.llm import (
+    decontamination,
+    fingerprints,
+    languages,
+    lines,
+    mixing,
+    neighbours,
+    passages,
+    similarity,
+    token_files,
+    toxicity,
+)
 from rivulet.llm.storage import corpus, word_count
 
 
@@ -95,3 +106,19 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return languages.identify(docs.select("doc_id", "text"), filters).select(
         "doc.doc_id", F.col("language").alias("lang_pred"), "score", "share").select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "share")
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likelihood that each document is toxic, learned from four fifths of the
+    rows of ``labels``."""
+    docs = corpus(spark, base_dir).select("doc_id", "text")
+    labels = corpus(spark, base_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.learn(docs.join(labels, "doc_id", "left"))
+    return toxicity.score(docs, model).select("doc.doc_id", "score").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def delete_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without runs of lines seen earlier."""
+    return lines.delete_repeated_lines(corpus(spark, base_dir)).select(
+        F.col("id").alias("doc_id"), "n_lines", "n_removed", "kept")
