@@ -17,9 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of the longest path.  Every round is written to shared storage.
     Returns ``node, root``, also for nodes linked only to themselves.
     """
+    links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = saved(links.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = links.where("a != b")
     before = None
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -13,7 +13,9 @@ the Jaccard similarity of their sets reaches a threshold.
    n-grams the sets share.  Among documents that share a name, points are
    packed into boxes by size, and whole boxes are ruled out by the same bound
    on their largest coordinates (an R-tree of one level).
-4. Documents joined by pairs that survive form clusters.  Only here whole
+4. How many names a pair shares bounds its similarity once more: what the
+   sets can share beyond their first n-grams is known.
+5. Documents joined by pairs that survive form clusters.  Only here whole
    sets are sent, once for each document, and links are verified exactly.
 """
 
@@ -34,8 +36,12 @@ from rivulet.llm.text import SPACED_LOWER, Known, binary, pieces, runs, whole_gr
 GROUPS = 128
 #: Larger sets could overflow a one-byte group count; they are never ruled out.
 COUNTED = 12_000
-#: Rows in a box of the index, and of blocks where all pairs are compared at once.
+#: Rows in a box of the index.
 BOX = 16
+#: Blocks of documents that share a name have all their pairs compared, and
+#: the names of a pair counted, up to this size; larger ones are searched
+#: through the index.
+BLOCK = 64
 #: Documents in the sample that finds frequent n-grams, and the number of
 #: them that an n-gram must be in.  The list has at most (n-grams in the
 #: sample) / FREQUENT entries.
@@ -66,6 +72,11 @@ def alike(shared, a, b, percent: int):
     return shared * (100 + percent) >= percent * (a + b)
 
 
+def names_of(size, percent: int):
+    """How many n-grams name a set: all that similar sets could differ in, and one."""
+    return size - -(-percent * size // 100) + 1
+
+
 def _frequent(docs: DataFrame, n: int) -> Known:
     total = docs.count()
     some = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * float(total) < float(SAMPLE) * (1 << 20))
@@ -168,7 +179,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             for i, own in enumerate(sets):
                 last = common.value.holds(own)
                 ordered = np.concatenate([own[~last], own[last]])
-                names.append(ordered[:len(own) - -(-percent * len(own) // 100) + 1])
+                names.append(ordered[:names_of(len(own), percent)])
                 points[i] = np.minimum(np.bincount(own.view(np.int64) & (GROUPS - 1), minlength=GROUPS), 255)
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
             ends = np.cumsum([0, *map(len, names)])
@@ -200,25 +211,30 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, GROUPS)
             starts = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
             length = np.diff(np.append(starts, len(name)))
-            small = np.repeat(length <= BOX, length)
+            small = np.repeat(length <= BLOCK, length)
             found = []
-            for step in range(1, BOX):
+            for step in range(1, min(BLOCK, len(name))):
                 at = np.flatnonzero((name[step:] == name[:-step]) & small[step:])
+                if not len(at):
+                    break
                 at = at[size[at] * 100 >= size[at + step] * percent]
-                if len(at):
-                    bound = np.minimum(points[at], points[at + step]).sum(1, dtype=np.int64)
-                    at = at[alike(bound, size[at], size[at + step], percent) | (size[at + step] > COUNTED)]
-                    found.append((ids[at], ids[at + step]))
-            for a, m in zip(starts[length > BOX].tolist(), length[length > BOX].tolist()):
+                bound = np.minimum(points[at], points[at + step]).sum(1, dtype=np.int64)
+                at = at[alike(bound, size[at], size[at + step], percent) | (size[at + step] > COUNTED)]
+                larger = size[at + step]
+                both = -(-percent * (size[at] + larger) // (100 + percent))
+                found.append((ids[at], ids[at + step], both - larger + names_of(larger, percent)))
+            for a, m in zip(starts[length > BLOCK].tolist(), length[length > BLOCK].tolist()):
                 x, y = survivors(size[a:a + m], points[a:a + m], percent)
-                found.append((ids[a + x], ids[a + y]))
+                found.append((ids[a + x], ids[a + y], np.zeros(len(x), np.int64)))
             if found:
-                a, b = map(np.concatenate, zip(*found))
-                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-                yield pa.RecordBatch.from_pydict({"a": pairs[0], "b": pairs[1]})
+                a, b, need = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b), "need": need})
 
+    # A pair comes once for each name it shares; ``need`` is 0 from the index.
     pairs = (blocks.repartition("key").sortWithinPartitions("key", "n", "id")
-             .mapInArrow(candidates, "a long, b long"))
+             .mapInArrow(candidates, "a long, b long, need long")
+             .groupBy("a", "b").agg(F.count("*").alias("names"), F.min("need").alias("need"))
+             .where("names >= need").select("a", "b"))
     clusters = components(pairs).join(distinct.select(F.col("id").alias("node"), "n"), "node")
     clusters = saved(clusters.withColumnRenamed("node", "id"), "clusters")
     parts = clusters.groupBy("root").agg(F.ceil(F.sum("n") / CHUNK).alias("chunks"))
