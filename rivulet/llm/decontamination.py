@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import saved, small_batches
 from rivulet.llm.text import ALPHANUMERIC, pieces, utf8, words
 
 #: Items are taken in blocks of about this many characters, each with an
@@ -180,6 +180,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str =
                          F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"),
                          F.expr("cast(array() as array<string>)").alias("items"),
                          F.lit(0).cast("long").alias("n_words"))
+    small_batches(docs.sparkSession)
     size = items.agg(F.sum(F.length(item_text))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARS
     found = schema

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import small_batches
 from rivulet.llm.text import mixed, pieces, utf8
 
 #: Bytes in an n-gram.
@@ -93,6 +94,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Learn filters from a sample of about ``texts`` labelled texts of each
     language.  The sample follows from the texts' hashes.  Rows without a
     text or language are left out."""
+    small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     sizes = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
@@ -126,6 +128,7 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text") -> DataFrame
     score 0; a text with letters but no known n-gram gets the first language
     with score 0.  Ties go to the language that comes first by name.
     """
+    small_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(filters)
     rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"),
                        F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))

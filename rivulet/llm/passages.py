@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import small_batches
 from rivulet.llm.text import SPACED, Known, Words, binary, mixed, pieces, runs, whole_groups, words
 
 PREFIX = 12
@@ -150,6 +151,7 @@ def remove_repeats(docs: DataFrame, n: int = 35, key: str = "doc_id", text: str
     null text has no words.  Keys must tell rows apart: rows with equal keys
     lose the words at each other's repeats too.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     spans = repeated_spans(docs, n).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import saved, small_batches
 from rivulet.llm.text import SPACED_LOWER, Known, binary, pieces, runs, whole_groups, words
 
 GROUPS = 128
@@ -168,6 +168,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     included).  Null texts and texts without words link with nothing.  Keys
     are integers; rows with equal keys count as one document for links.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     broadcast = docs.sparkSession.sparkContext.broadcast
     common = broadcast(_frequent(docs, n))

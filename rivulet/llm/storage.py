@@ -13,6 +13,18 @@ from rivulet.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Most rows that Spark hands to a Python task at once.  Texts are long, and
+#: Spark's default of 10,000 would take much memory on both sides.
+BATCH_ROWS = 2000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark send texts to Python tasks in batches of bounded memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def corpus(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
     """One table of a corpus folder."""
     ship_package(spark)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; bounds the memory of the array operations.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 SPACES = b"\t\n\x0b\x0c\r "
 

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import saved, small_batches
 from rivulet.llm.text import pieces
 from rivulet.session import run_dir
 
@@ -38,7 +38,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 #: Words whose ids a Python worker remembers before it starts afresh; about
 #: 200 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 
 
 def opened(path: str, mode: str):
@@ -156,6 +156,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     before); files of tasks that failed are never among them.
     """
     spark = docs.sparkSession
+    small_batches(docs.sparkSession)
     folder = folder or run_dir(spark, "llm", "tokens")
     with open(tokenizer, encoding="utf-8") as file:
         model = spark.sparkContext.broadcast(file.read())

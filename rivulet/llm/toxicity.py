@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import small_batches
 from rivulet.llm.text import ALPHANUMERIC, mixed, pieces, words
 
 #: Letters of a word that are looked at, and the absolute discount.
@@ -100,6 +101,7 @@ class Model:
 def learn(docs: DataFrame, text: str = "text", label: str = "toxic") -> Model:
     """Learn from all of ``docs``: labels of 1 and 0 for the two classes, and
     texts with a null label for the shared counts only."""
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     labelled = rows.where("label is not null")
     size = labelled.count()
