@@ -15,7 +15,7 @@ def strip_trailing(col: Column, sep: str) -> Column:
     all trailing separators, as a line-splitting routine that drops trailing
     empty fields would.
     """
-    return F.regexp_replace(col, f"(?:{re.escape(sep)})+$", "")
+    return F.regexp_replace(col, rf"(?:{re.escape(sep)})+\z", "")
 
 
 def split_fields(col: Column, sep: str, strip: bool = True) -> Column:

@@ -27,7 +27,7 @@ from rivulet.functions import (
     strict_long,
 )
 from rivulet.operators.relational import keep_where
-from rivulet.session import job_dir, use_utc
+from rivulet.session import run_dir, use_utc
 from rivulet.tables import read_table
 
 COORDINATES = ["topic", "partition", "offset"]
@@ -137,7 +137,7 @@ def ingest_access_log(spark: SparkSession, base_dir: str, target: str | None = N
     table partitioned by ``status``: ``status=ok`` holds the typed rows,
     ``status=rejected`` the quarantine.
     """
-    root = target or job_dir(spark, "access_log")
+    root = target or run_dir(spark, "access_log")
     decoded = decode_records(load_records(spark, base_dir), carry=("value",))
     rejected = ~is_parsed(F.col("reason"))
     out = decoded.select(

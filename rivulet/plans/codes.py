@@ -14,7 +14,7 @@ from rivulet.functions import strict_long
 from rivulet.operators.lateness import mark_late, number_bucket
 from rivulet.operators.relational import keep_where
 from rivulet.operators.windows import tumbling
-from rivulet.session import job_dir, use_utc
+from rivulet.session import run_dir, use_utc
 from rivulet.tables import read_table
 
 
@@ -36,7 +36,7 @@ def split_codes(lines: DataFrame) -> DataFrame:
                           code.alias("code"), time_ms.alias("time_ms"))
     reason = (F.when(F.col("_n") < 2, "too_few_fields")
               .when(F.col("time_ms").isNull(), "bad_time_ms")
-              .when(F.abs("time_ms") > MAX_TIMESTAMP_MILLIS, "time_out_of_range"))
+              .when(~F.col("time_ms").between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), "time_out_of_range"))
     event_ts = F.when(reason.isNull(), F.timestamp_millis("time_ms"))
     return typed.withColumn("reason", reason).withColumn("event_ts", event_ts).drop("_n")
 
@@ -67,7 +67,7 @@ def ingest_code_events(spark: SparkSession, base_dir: str, target: str | None =
     """Write typed code events and the quarantined lines (with their
     reason); return the typed table."""
     use_utc(spark)
-    root = target or job_dir(spark, "code_events")
+    root = target or run_dir(spark, "code_events")
     lines = read_table(spark, base_dir, "code_events")
     parse_codes(lines).write.mode("overwrite").parquet(f"{root}/events")
     quarantine_codes(lines).write.mode("overwrite").parquet(f"{root}/quarantine")

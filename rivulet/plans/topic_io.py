@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import decode_utf8, format_time
 from rivulet.plans.access_log import COORDINATES, load_records, valid_rows, with_log_ctes
 from rivulet.plans.words import word_count_batch
-from rivulet.session import job_dir, run_dir, use_utc
+from rivulet.session import run_dir, use_utc
 from rivulet.sinks.text import (
     archive_stream_by_bucket,
     read_bucketed,
@@ -23,7 +23,7 @@ from rivulet.sinks.text import (
 from rivulet.sinks.topic import publish, to_messages
 from rivulet.sources.topic import consume_from, read_topic_stream
 
-DEFAULT_START = dt.datetime(2026, 3, 5, 0, 0, 0)
+DEFAULT_START = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 CLEAN_TOPIC = "access-clean"
 
 
@@ -82,7 +82,7 @@ def text_sink_sharded_count(spark: SparkSession, base_dir: str, files: int = 3,
     """Write the batch word counts as ``word<TAB>count`` lines into exactly
     ``files`` files (replacing the folder) and read them back.  The number
     of lines observed during the write is checked against the read-back."""
-    out = output or job_dir(spark, "text_sink_sharded_count")
+    out = output or run_dir(spark, "text_sink_sharded_count")
     counts = word_count_batch(spark, base_dir)
     lines = counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("line"))
     written = write_lines_sharded(lines, out, files)

@@ -23,7 +23,7 @@ from rivulet.plans.access_log import (
     valid_rows,
     with_log_ctes,
 )
-from rivulet.session import job_dir
+from rivulet.session import run_dir
 from rivulet.sinks.documents import DocumentStore
 
 WINDOW_SECONDS = 60
@@ -124,7 +124,7 @@ def domain_traffic_backfill(spark: SparkSession, base_dir: str,
                             path: str | None = None) -> DataFrame:
     """Recompute minute totals from the full history into a date-partitioned
     table and return the table."""
-    target = path or job_dir(spark, "domain_traffic_backfill")
+    target = path or run_dir(spark, "domain_traffic_backfill")
     write_backfill(minute_totals(load_records(spark, base_dir)), target)
     return read_backfill(spark, target)
 
@@ -142,7 +142,7 @@ def to_documents(per_minute: DataFrame) -> DataFrame:
 def domain_traffic_documents(spark: SparkSession, base_dir: str,
                              path: str | None = None) -> DataFrame:
     """Upsert the flagship results into the document store; return its state."""
-    store = DocumentStore(spark, path or job_dir(spark, "domain_traffic_documents"))
+    store = DocumentStore(spark, path or run_dir(spark, "domain_traffic_documents"))
     store.upsert(to_documents(domain_traffic_per_minute(spark, base_dir)), batch_id=0)
     return store.current()
 

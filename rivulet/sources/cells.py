@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 
 def scan_cells(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:
-    """One row per row key having a cell of ``family`` among ``qualifiers``;
-    one string column per qualifier, null when the cell is absent."""
-    wanted = cells.where((F.col("family") == family) & F.col("qualifier").isin(*qualifiers))
+    """One row per row key having a cell of ``family``; one string column per
+    qualifier, null when the cell is absent.  Bytes that aren't UTF-8 become
+    replacement characters."""
+    wanted = cells.where(F.col("family") == family)
     latest = [
         F.max_by(F.col("value"), F.when(F.col("qualifier") == q, F.col("version"))).alias(q)
         for q in qualifiers
     ]
     rows = wanted.groupBy("row_key").agg(*latest)
-    return rows.select("row_key", *[F.decode(F.col(q), "UTF-8").alias(q) for q in qualifiers])
+    return rows.select("row_key", *[F.make_valid_utf8(F.col(q).cast("string")).alias(q) for q in qualifiers])

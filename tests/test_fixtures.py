@@ -71,15 +71,16 @@ def test_split_fields_drops_trailing_empties(spark):
 
 def test_word_count_of_three_lines(spark):
     # Made-up text lines for the test.
-    df = spark.createDataFrame([("hello bigdata",), ("hello flink",), ("hello apache flink",)],
+    df = spark.createDataFrame([("amber kite",), ("amber loom",), ("amber quiet loom",)],
                                "value string")
     words = df.select(F.explode(tokens(F.col("value"), " ", lower=True)).alias("w"))
     got = {r.w: r["count"] for r in words.groupBy("w").count().collect()}
-    assert got == {"hello": 3, "flink": 2, "bigdata": 1, "apache": 1}
+    assert got == {"amber": 3, "loom": 2, "kite": 1, "quiet": 1}
 
 
-PEOPLE = ["name,age,job,salary", "zhangsan,20,developer,10000", "lisi,30,manager,20000",
-          "wangwu,27,sales,10000", "zhaoliu,20,product,10000"]
+# People made up for the test.
+PEOPLE = ["name,age,job,salary", "orla,41,baker,3100", "piet,35,pilot,5200",
+          "runa,29,tailor,2800", "sevi,41,gardener,2600"]
 
 
 def test_people_sql_summaries(spark):
@@ -87,17 +88,16 @@ def test_people_sql_summaries(spark):
                                   "file_name string, line_no int, line string")
     parse_people(lines).createOrReplaceTempView("people")
     summary = sorted(map(tuple, spark.sql(PEOPLE_AGE_SUMMARY_QUERY).collect()))
-    assert summary == [(20, 20000, 2), (27, 10000, 1), (30, 20000, 1)]
+    assert summary == [(29, 2800, 1), (35, 5200, 1), (41, 5700, 2)]
     products = sorted((r.name, r.product) for r in spark.sql(PEOPLE_AGE_TIMES_SALARY_QUERY).collect())
-    assert products == [("lisi", 600000), ("wangwu", 270000), ("zhangsan", 200000),
-                        ("zhaoliu", 200000)]
+    assert products == [("orla", 127100), ("piet", 182000), ("runa", 81200), ("sevi", 106600)]
 
 
 def test_top_two_per_key(spark):
-    df = spark.createDataFrame([(1, "Hadoop"), (1, "Spark"), (1, "Flink"), (2, "Java"),
-                                (3, "Linux"), (4, "Vue")], "k int, v string")
+    df = spark.createDataFrame([(1, "plum"), (1, "quince"), (1, "fig"), (2, "pear"),
+                                (3, "lime"), (4, "medlar")], "k int, v string")
     got = sorted(map(tuple, top_n_per_group(df, ["k"], [F.asc("v")], 2, rank_col=None).collect()))
-    assert got == [(1, "Flink"), (1, "Hadoop"), (2, "Java"), (3, "Linux"), (4, "Vue")]
+    assert got == [(1, "fig"), (1, "plum"), (2, "pear"), (3, "lime"), (4, "medlar")]
 
 
 def test_changelog_pairs(spark):
