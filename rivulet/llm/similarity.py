@@ -127,35 +127,42 @@ def survivors(size: np.ndarray, points: np.ndarray, percent: int) -> tuple[np.nd
 
 
 def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that tie together similar sets, each verified exactly."""
+    """Links that tie together similar sets, each verified exactly.
+
+    An index from n-grams to the sets that hold them counts what a set shares
+    with all others, so sets with little in common cost little.  Sets leave
+    the index once they are reached."""
     size = np.array([len(s) for s in sets])
-    left = np.arange(len(sets))
-    everything = np.concatenate(sets)
-    bounds = np.cumsum(size) - size
-    queue: list[int] = []
-    while len(left):
-        if not queue:
-            queue, left = [int(left[0])], left[1:]
-            if not len(left):
-                break
-            everything, bounds = _without(everything, bounds, size[left], np.arange(1, len(left) + 1))
-        x = queue.pop()
-        at = np.minimum(np.searchsorted(sets[x], everything), size[x] - 1)
-        shared = np.add.reduceat((sets[x][at] == everything).astype(np.int64), bounds)
-        near = alike(shared, size[x], size[left], percent)
-        if near.any():
-            yield from ((x, int(y)) for y in left[near])
-            queue += left[near].tolist()
-            stay = np.flatnonzero(~near)
-            left = left[stay]
-            if len(left):
-                everything, bounds = _without(everything, bounds, size[left], stay)
-
-
-def _without(values, bounds, sizes, stay):
-    """The concatenated sets numbered ``stay``, with their new bounds."""
-    new = np.cumsum(sizes) - sizes
-    return values[np.repeat(bounds[stay] - new, sizes) + np.arange(sizes.sum())], new
+    start = np.cumsum(size) - size
+    grams = np.concatenate(sets)
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    number = np.empty(len(grams), np.int32)
+    number[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(grams))))
+    first = np.append(first, len(grams))
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), size)[order]
+    del grams, order
+    left, indexed = np.ones(len(sets), bool), len(sets)
+    for seed in range(len(sets)):
+        if not left[seed]:
+            continue
+        left[seed] = False
+        queue = [seed]
+        while queue:
+            x = queue.pop()
+            if 2 * left.sum() < indexed:
+                stay, indexed = left[holders], left.sum()
+                first = np.append(0, np.cumsum(stay))[first]
+                holders = holders[stay]
+            own = number[start[x]:start[x] + size[x]]
+            count = first[own + 1] - first[own]
+            at = np.arange(count.sum()) + np.repeat(first[own] - np.cumsum(count) + count, count)
+            shared = np.bincount(holders[at], minlength=len(sets))
+            near = np.flatnonzero(left & alike(shared, size[x], size, percent))
+            left[near] = False
+            queue += near.tolist()
+            yield from ((x, y) for y in near.tolist())
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
