@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import decode_utf8, format_time
-from rivulet.plans.access_log import COORDINATES, load_records, valid_rows, with_log_ctes
+from rivulet.plans.access_log import load_records, valid_rows, with_log_ctes
 from rivulet.plans.words import word_count_batch
 from rivulet.session import run_dir, use_utc
 from rivulet.sinks.text import (
-    archive_stream_by_bucket,
     read_bucketed,
     read_lines,
+    write_buckets,
     write_lines_sharded,
 )
 from rivulet.sinks.topic import publish, to_messages
 from rivulet.sources.topic import consume_from, read_topic_stream
+from rivulet.streaming.deliveries import start_once_each
 
 DEFAULT_START = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 CLEAN_TOPIC = "access-clean"
@@ -55,25 +56,35 @@ def log_lines_to_topic(spark: SparkSession, base_dir: str,
     return spark.read.parquet(target).select("topic", "key", "value")
 
 
-def archive_lines(records: DataFrame) -> DataFrame:
-    """Raw lines that decode as UTF-8, copies of a record dropped within a
-    bounded window of arrival time (state is bounded by the watermark)."""
-    once = (records.withWatermark("timestamp", "6 hours")
-            .dropDuplicatesWithinWatermark(COORDINATES))
-    return (once.select("timestamp", decode_utf8(F.col("value")).alias("line"))
-            .where(F.col("line").isNotNull()))
+def archive_by_minute(records: DataFrame, root: str, available_now: bool = False,
+                      rollover_seconds: float = 2.0):
+    """Start a stream that archives the raw lines of a topic stream under one
+    folder per arrival minute in ``root/buckets``.
+
+    Every record that decodes as UTF-8 is archived once, however late it or a
+    copy of it arrives.  New files start with each micro-batch.  A live batch
+    covers one or two minutes and is spread over as many writers as the
+    session has cores; a replay of many minutes has one writer for each.
+    """
+    files = 1 if available_now else records.sparkSession.sparkContext.defaultParallelism
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = (batch.select("timestamp", decode_utf8(F.col("value")).alias("line"))
+                 .where(F.col("line").isNotNull()))
+        write_buckets(lines, "timestamp", "line", f"{root}/buckets", batch_id, files)
+
+    return start_once_each(records, root, write, available_now, rollover_seconds)
 
 
 def log_minute_buckets(spark: SparkSession, base_dir: str,
-                       output: str | None = None) -> DataFrame:
+                       output: str | None = None, files_per_batch: int = 100) -> DataFrame:
     """Archive raw lines under one folder per arrival minute (streamed over
-    everything available now), and return the lines read back."""
+    everything available now, so many input files at a time), and return the
+    lines read back."""
     use_utc(spark)
     out = output or run_dir(spark, "log_minute_buckets")
-    query = archive_stream_by_bucket(archive_lines(read_topic_stream(spark, base_dir)),
-                                     "timestamp", "line", f"{out}/buckets",
-                                     f"{out}/_checkpoint", available_now=True)
-    query.awaitTermination()
+    records = read_topic_stream(spark, base_dir, max_files_per_trigger=files_per_batch)
+    archive_by_minute(records, out, available_now=True).awaitTermination()
     return read_bucketed(spark, f"{out}/buckets")
 
 

@@ -1,5 +1,5 @@
-"""Text outputs: sharded line files with an observed row counter, and a
-stream archived into time-bucketed folders."""
+"""Text outputs: sharded line files with an observed row counter, and the
+batches of a stream archived into time-bucketed folders."""
 
 from __future__ import annotations
 
@@ -27,45 +27,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 BUCKET_FORMAT = "yyyy-MM-dd--HHmm"
 
 
-def archive_stream_by_bucket(lines: DataFrame, ts_col: str, line_col: str, path: str,
-                             checkpoint: str, rollover_seconds: float = 2.0,
-                             available_now: bool = False,
-                             files_per_bucket: int | None = None):
-    """Start a stream writing each line under ``path/bucket=<minute>``.
+def write_buckets(lines: DataFrame, ts_col: str, line_col: str, path: str, batch_id: int,
+                  files_per_bucket: int = 1) -> None:
+    """Write the lines of one micro-batch under ``path/bucket=<minute>``.
 
     The minute comes from ``ts_col`` formatted ``yyyy-MM-dd--HHmm`` (UTC
-    session).  Each micro-batch rolls new files, so the trigger interval is
-    the rollover interval; the file sink's commit log makes a replayed batch
-    leave the folders unchanged.
-
-    Rows are routed to writer tasks by (minute, hash of the line modulo
-    ``files_per_bucket``).  A live batch covers one or two minutes, so by
-    default it is spread over as many writers as the session has cores; a
-    run over everything available (a replay of many minutes) defaults to
-    one writer per minute, i.e. one file per folder instead of one per task
-    and folder.  The hash keeps the routing stable when a batch is replayed.
+    session).  Each batch has its own folder inside a minute's, which a
+    replay of the batch replaces.
+
+    Rows are routed to writer tasks by minute and by a hash of the line
+    modulo ``files_per_bucket``, which gives so many files a minute and batch
+    instead of one for each task.
     """
     staged = lines.select(F.date_format(ts_col, BUCKET_FORMAT).alias("bucket"),
-                          F.col(line_col).alias("value"))
-    if files_per_bucket is None:
-        cores = staged.sparkSession.sparkContext.defaultParallelism
-        files_per_bucket = 1 if available_now else cores
-    if files_per_bucket > 1:
-        spread = F.pmod(F.xxhash64("value"), F.lit(files_per_bucket))
-        staged = staged.repartition("bucket", spread)
-    else:
-        staged = staged.repartition("bucket")
-    writer = (staged.writeStream.format("text").partitionBy("bucket")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{rollover_seconds} seconds")
-    return writer.start(path)
+                          F.lit(batch_id).cast("long").alias("batch_id"), F.col(line_col).alias("value"))
+    spread = F.pmod(F.xxhash64("value"), F.lit(files_per_bucket))
+    (staged.repartition("bucket", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch_id").text(path))
 
 
 BUCKETED_TEXT = T.StructType([T.StructField("value", T.StringType()),
-                              T.StructField("bucket", T.StringType())])
+                              T.StructField("bucket", T.StringType()),
+                              T.StructField("batch_id", T.LongType())])
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
