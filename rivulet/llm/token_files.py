@@ -11,11 +11,13 @@ end and then unpacks only the documents asked for.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +38,13 @@ CHECKSUMS = 0x80           # flag: the seek table has checksums
 FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
-#: Words whose ids a Python worker remembers before it starts afresh; about
-#: 200 bytes each.
-REMEMBERED = 200_000
+#: Word parts whose ids a Python worker remembers before it starts afresh;
+#: about 200 bytes each.
+REMEMBERED = 600_000
+
+#: Between a letter or digit and the ASCII punctuation that follows it; not
+#: after the one letter whose lower case ends with a combining dot.
+PUNCTUATED = re.compile(r"(?<=[^\W_\u0130])(?=[!-/:-@\[-`{-~])")
 
 
 def opened(path: str, mode: str):
@@ -106,9 +112,10 @@ class TokenFile:
 class Encoder:
     """Encodes texts with a tokenizer and ends each with ``end_id``.
 
-    With ``by_word``, white space must only part words for the tokenizer, as
-    it does where the tokenizer drops it.  Each word is then encoded once and
-    remembered, which gives the same ids many times faster.
+    ``by_word`` is for tokenizers that drop white space, ignore the case of
+    A-Z and part words from punctuation after them.  Each part is then encoded
+    once and remembered, which gives the same ids many times faster.  Texts
+    that may name a special token are encoded as a whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
@@ -116,25 +123,27 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.end, self.by_word = np.uint32(end_id).tobytes(), by_word
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.end, self.by_word = struct.pack("<I", end_id), by_word
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [struct.pack(f"<{len(e)}I", *e.ids)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _parts(self, text: str) -> list[bytes]:
+        return PUNCTUATED.sub(" ", text.encode().lower().decode()).encode().split()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if not self.by_word:
-            yield from (ids + self.end for ids in self._encode(texts))
-            return
-        split = [text.encode().split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
+        whole = [not self.by_word or any(token in text for token in self.special) for text in texts]
+        split = [[] if alone else self._parts(text) for text, alone in zip(texts, whole)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = list(set().union(*split))
-        self.known.update(zip(new, self._encode([word.decode() for word in new])))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words)) + self.end
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
+        self.known.update(zip(new, self._encode([part.decode() for part in new])))
+        for text, alone, parts in zip(texts, whole, split):
+            ids = self._encode([text])[0] if alone else b"".join(map(self.known.__getitem__, parts))
+            yield ids + self.end
 
 
 @lru_cache(maxsize=1)

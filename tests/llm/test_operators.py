@@ -124,6 +124,17 @@ def test_token_files_round_trip(docs, texts, by_word):
         start += len(ids)
 
 
+def test_encoding_by_parts_gives_the_same_ids():
+    # Made-up strings of characters that tokenizers treat specially.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    signs = np.array(list("aZ\u00e9\u0301.,'s\u2026 \t\x1c\xa0\u85712_<|>=\u0338\u00b2;\u0130"))
+    random = np.random.default_rng(1)
+    texts = ["", "Don't SAY'S", "<|endoftext|> A<|ENDOFTEXT|>b", *("".join(random.choice(signs, 20)) for _ in range(3000))]
+    parts, whole = (list(token_files.Encoder(model, 1, by_word).encode(texts)) for by_word in (True, False))
+    assert parts == whole
+
+
 def test_repeated_lines(docs):
     got = {r.id: r.kept for r in lines.delete_repeated_lines(docs).collect()}
     assert got[13] == "a\nb\nc\nd" and got[14] == "x" and got[6] == "" and got[2] != ""
