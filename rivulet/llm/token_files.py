@@ -38,9 +38,11 @@ CHECKSUMS = 0x80           # flag: the seek table has checksums
 FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
-#: Word parts whose ids a Python worker remembers before it starts afresh;
-#: about 200 bytes each.
+#: Words, and parts of words, whose ids a Python worker remembers before it
+#: starts afresh; about 150 bytes each.
 REMEMBERED = 600_000
+#: Parts encoded in one call, and the part that stands between them.
+TOGETHER, BETWEEN = 100, "0"
 
 #: Between a letter or digit and the ASCII punctuation that follows it; not
 #: after the one letter whose lower case ends with a combining dot.
@@ -113,9 +115,10 @@ class Encoder:
     """Encodes texts with a tokenizer and ends each with ``end_id``.
 
     ``by_word`` is for tokenizers that drop white space, ignore the case of
-    A-Z and part words from punctuation after them.  Each part is then encoded
-    once and remembered, which gives the same ids many times faster.  Texts
-    that may name a special token are encoded as a whole.
+    A-Z, and part words from punctuation after them and digits from all else.
+    Each word is then put together from parts that are encoded once and
+    remembered, which gives the same ids many times faster.  Texts that may
+    name a special token are encoded as a whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
@@ -125,24 +128,46 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.end, self.by_word = struct.pack("<I", end_id), by_word
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+        self.between = self._encode([BETWEEN])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e)}I", *e.ids)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _parts(self, text: str) -> list[bytes]:
-        return PUNCTUATED.sub(" ", text.encode().lower().decode()).encode().split()
+    def _learn_parts(self, parts: list[bytes]) -> None:
+        """Encode parts, many in one call: ids of ``BETWEEN`` tell them apart."""
+        alone = [part for part in parts if BETWEEN.encode() in part]
+        rest = [part for part in parts if BETWEEN.encode() not in part]
+        groups = [rest[i:i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
+        for group, ids in zip(groups, self._encode([f" {BETWEEN} ".encode().join(group).decode() for group in groups])):
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.between, "<u4")[0])
+            if len(ends) != len(group) - 1:
+                alone += group
+                continue
+            for part, start, end in zip(group, [0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)]):
+                self.parts[part] = ids[start:end]
+        self.parts.update(zip(alone, self._encode([part.decode() for part in alone])))
+
+    def _learn_words(self, words: list[bytes]) -> None:
+        lines = PUNCTUATED.sub(" ", b"\n".join(words).lower().decode()).encode().split(b"\n")
+        split = [line.split() for line in lines]
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        self._learn_parts(list(set(filterfalse(self.parts.__contains__, chain.from_iterable(split)))))
+        self.words.update(zip(words, [b"".join(map(self.parts.__getitem__, parts)) for parts in split]))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         whole = [not self.by_word or any(token in text for token in self.special) for text in texts]
-        split = [[] if alone else self._parts(text) for text, alone in zip(texts, whole)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
-        self.known.update(zip(new, self._encode([part.decode() for part in new])))
-        for text, alone, parts in zip(texts, whole, split):
-            ids = self._encode([text])[0] if alone else b"".join(map(self.known.__getitem__, parts))
+        split = [[] if alone else text.encode().split() for text, alone in zip(texts, whole)]
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        new = set(filterfalse(self.words.__contains__, chain.from_iterable(split)))
+        if new:
+            self._learn_words(list(new))
+        for text, alone, words in zip(texts, whole, split):
+            ids = self._encode([text])[0] if alone else b"".join(map(self.words.__getitem__, words))
             yield ids + self.end
 
 
