@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.session import shared_dir
+from rivulet.operators.windows import shift
 
 BUCKET = "_arrival_bucket"
 
@@ -153,7 +154,7 @@ def mark_late(df: DataFrame, event_col: str, order_cols: Sequence[str],
     marked = with_earlier_high(df, event_col, order_cols, bucket,
                                out_col="_earlier_high", dedupe_keys=dedupe_keys,
                                rank_col=rank_col, materialize=materialize)
-    watermark = F.col("_earlier_high") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    watermark = shift(F.col("_earlier_high"), -delay_seconds)
     return (marked.withColumn(watermark_col, watermark)
             .withColumn("is_late", F.coalesce(window_end <= F.col(watermark_col), F.lit(False)))
             .drop("_earlier_high"))

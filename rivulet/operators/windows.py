@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: The last time that a timestamp can hold.
+MAX_MICROS = 2 ** 63 - 1
+
+
 def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
 
@@ -17,12 +21,16 @@ def tumbling_start(ts: Column, seconds: float) -> Column:
     the epoch in the right window).
     """
     us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(_micros(seconds))))
+    start = F.try_subtract(us, F.pmod(us, F.lit(_micros(seconds))))
+    return F.timestamp_micros(F.coalesce(start, F.when(us.isNotNull(), F.lit(-MAX_MICROS - 1))))
 
 
 def shift(ts: Column, seconds: float) -> Column:
-    """``ts`` moved by a number of seconds."""
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(_micros(seconds)))
+    """``ts`` moved by a number of seconds, at most to the first or last time
+    that a timestamp can hold."""
+    us = F.unix_micros(ts)
+    last = F.lit(MAX_MICROS if seconds > 0 else -MAX_MICROS - 1)
+    return F.timestamp_micros(F.coalesce(F.try_add(us, F.lit(_micros(seconds)).cast("long")), F.when(us.isNotNull(), last)))
 
 
 def tumbling(ts: Column, seconds: float) -> tuple[Column, Column]:

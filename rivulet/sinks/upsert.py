@@ -30,11 +30,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         (rows.select(*self.schema.fieldNames()).coalesce(cores)
-         .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
-         .parquet(self.path))
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}"))
 
     def history(self) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])

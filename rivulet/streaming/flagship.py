@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.plans.access_log import ARRIVAL_ORDER, COORDINATES, valid_rows
+from rivulet.plans.access_log import ARRIVAL_ORDER, valid_rows
 from rivulet.plans.traffic import DELAY_SECONDS, PER_MINUTE_COLUMNS, WINDOW_SECONDS, to_documents
 from rivulet.sinks.documents import DocumentStore
 from rivulet.streaming.exact_windows import ExactWindowStream, emit_partitioned
@@ -35,12 +35,6 @@ OPEN = T.StructType([
     T.StructField("last_key", ARRIVAL_KEY),
     T.StructField("time_ms", T.LongType()),
 ])
-SEEN = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("window_end", T.TimestampType()),
-])
 LATE_COLUMNS = ["topic", "partition", "offset", "event_ts", "domain", "traffic",
                 "window_start", "watermark"]
 
@@ -52,9 +46,8 @@ class DomainTrafficStream(ExactWindowStream):
     tables and (unless another store is given) the document store.
     """
 
-    dedupe_keys = COORDINATES
+    redelivered = True
     open_schema = OPEN
-    seen_schema = SEEN
 
     def __init__(self, spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS,
                  delay_seconds: int = DELAY_SECONDS, store: DocumentStore | None = None):
@@ -73,7 +66,6 @@ class DomainTrafficStream(ExactWindowStream):
     def rows(self, records: DataFrame) -> DataFrame:
         return valid_rows(records, dedupe=False)
 
-
     def partial(self, counted: DataFrame) -> DataFrame:
         key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
         return (counted.groupBy("window_start", "window_end", "domain")

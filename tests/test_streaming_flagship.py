@@ -62,6 +62,26 @@ def test_stream_resumes_after_stop(spark, small_dir):
     assert _rows(job.results()) == _rows(domain_traffic_per_minute(spark, small_dir))
 
 
+def test_flush_then_resume_leaves_one_result_for_each_window(spark, small_dir):
+    """Windows flushed too early are replaced once more input arrives, and
+    copies of counted records are not late."""
+    folder, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    table = _records(small_dir).sort_by([(c, "ascending") for c in ORDER])
+    half = table.num_rows // 2
+    # The second file closes no window: it repeats the last counted records.
+    parts = [table.slice(0, half), table.slice(half - 3, 3), table.slice(half)]
+    for i, part in enumerate(parts):
+        stage_chunks(part, folder, "log_records", 1, ORDER, start_index=i)
+        job = _run(spark, folder, root, 1)
+        job.flush()
+        job.flush()
+        windows = job.results().select("window_start", "domain")
+        assert windows.count() == windows.distinct().count() == job.store.current().count()
+    from rivulet.plans.traffic import late_log_rows_dropped
+    assert _rows(job.results()) == _rows(domain_traffic_per_minute(spark, small_dir))
+    assert _rows(job.late_rows()) == _rows(late_log_rows_dropped(spark, small_dir))
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir):
     root = tempfile.mkdtemp()
     records = spark.read.parquet(os.path.join(small_dir, "log_records.parquet"))
