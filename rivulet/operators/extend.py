@@ -78,9 +78,10 @@ def map_partitions(df: DataFrame, open_resource: Callable[[], object],
 
 def fold_windows(df: DataFrame, keys: list[str], ts_col: str, seconds: float,
                  value_col: str, fold: Callable[[object, object], object],
-                 result_type: str = "bigint") -> DataFrame:
+                 result_type: str = "bigint", then_by: tuple[str, ...] = ()) -> DataFrame:
     """Apply a user's pairwise fold to the non-null values of each key and
-    tumbling window, in ``ts_col`` order.
+    tumbling window, in order of ``ts_col`` and, where that is equal, of the
+    columns ``then_by``.
 
     Rows are hash-partitioned by (key, window) and sorted within each
     partition, then folded batch by batch in Python; a group that spans two
@@ -90,9 +91,9 @@ def fold_windows(df: DataFrame, keys: list[str], ts_col: str, seconds: float,
     start, end = tumbling(F.col(ts_col), seconds)
     group_cols = [*keys, "window_start", "window_end"]
     staged = (df.withColumn("window_start", start).withColumn("window_end", end)
-              .select(*group_cols, ts_col, value_col)
+              .select(*group_cols, ts_col, *then_by, value_col)
               .repartition(*keys, "window_start")
-              .sortWithinPartitions(*keys, "window_start", ts_col))
+              .sortWithinPartitions(*keys, "window_start", ts_col, *then_by))
     types = dict(df.dtypes)
     schema = ", ".join([f"{k} {types[k]}" for k in keys]
                        + ["window_start timestamp", "window_end timestamp",

@@ -7,7 +7,7 @@ the highest event time among rows with a smaller ``seq``, minus the bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import strict_long
@@ -20,8 +20,10 @@ from rivulet.tables import read_table
 
 WINDOW_SECONDS = 3
 DELAY_SECONDS = 10
-# Largest |epoch milliseconds| a timestamp can hold.
+# Largest |epoch milliseconds| a timestamp can hold; the event time of a valid
+# line beyond it is null, and event-time windows leave it out.
 MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775
+SESSION_GAP_SECONDS = 30 * 60
 
 CODE_COLUMNS = ["seq", "arrival_ts", "code", "time_ms", "event_ts"]
 
@@ -35,9 +37,9 @@ def split_codes(lines: DataFrame) -> DataFrame:
     typed = fields.select("seq", "arrival_ts", "value", F.size("_f").alias("_n"),
                           code.alias("code"), time_ms.alias("time_ms"))
     reason = (F.when(F.col("_n") < 2, "too_few_fields")
-              .when(F.col("time_ms").isNull(), "bad_time_ms")
-              .when(~F.col("time_ms").between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), "time_out_of_range"))
-    event_ts = F.when(reason.isNull(), F.timestamp_millis("time_ms"))
+              .when(F.col("time_ms").isNull(), "bad_time_ms"))
+    event_ts = F.when(F.col("time_ms").between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS),
+                      F.timestamp_millis("time_ms"))
     return typed.withColumn("reason", reason).withColumn("event_ts", event_ts).drop("_n")
 
 
@@ -78,7 +80,7 @@ def mark_late_codes(codes: DataFrame, window_seconds: int = WINDOW_SECONDS,
                     delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Code events with their window, ``watermark`` and ``is_late`` (seq order)."""
     start, end = tumbling(F.col("event_ts"), window_seconds)
-    staged = codes.withColumn("window_start", start).withColumn("window_end", end)
+    staged = codes.where("event_ts IS NOT NULL").withColumn("window_start", start).withColumn("window_end", end)
     return mark_late(staged, "event_ts", ["seq"], F.col("window_end"), delay_seconds,
                      number_bucket(F.col("seq")), materialize=True)
 
@@ -100,6 +102,25 @@ def code_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.unix_millis("watermark").alias("watermark_ms")))
 
 
+def code_session_gaps(spark: SparkSession, base_dir: str,
+                      gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each code: runs of events without a pause in event time
+    longer than the gap.
+
+    Events of one span of the gap's length always share a session, so spans
+    are aggregated first and only they are put in order."""
+    gap = gap_seconds * 1000
+    spans = (load_codes(spark, base_dir)
+             .groupBy("code", (F.col("time_ms") < 0).alias("before"), F.expr(f"time_ms div {gap}").alias("span"))
+             .agg(F.min("time_ms").alias("start_ms"), F.max("time_ms").alias("end_ms"), F.count("*").alias("rows")))
+    order = Window.partitionBy("code").orderBy("start_ms")
+    pause = F.try_subtract("start_ms", F.lag("end_ms").over(order))  # null if too long for 64 bits
+    spans = spans.withColumn("first", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+    return (spans.withColumn("session", F.sum("first").over(order)).groupBy("code", "session")
+            .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("rows").alias("rows"))
+            .select("code", "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("length_ms"), "rows"))
+
+
 # Reference SQL (DuckDB).
 _CODES = r"""
 WITH f AS (SELECT seq, arrival_ts, string_split(value, ',') AS f FROM code_events),
@@ -130,3 +151,13 @@ FROM l WHERE NOT is_late GROUP BY code, window_start
 CODE_LATE_ROWS_SQL = _CODES + _MARKED + """
 SELECT seq, code, time_ms, window_start, high - 10000 AS watermark_ms FROM l WHERE is_late
 """
+CODE_SESSION_GAPS_SQL = _CODES + """
+, g AS (
+  SELECT *, coalesce(time_ms - lag(time_ms) OVER w > 1800000, true) AS first FROM codes
+  WINDOW w AS (PARTITION BY code ORDER BY time_ms, seq)
+), s AS (
+  SELECT *, sum(first::INT) OVER (PARTITION BY code ORDER BY time_ms, seq ROWS UNBOUNDED PRECEDING) AS session FROM g
+)
+SELECT code, min(time_ms) AS start_ms, max(time_ms) AS end_ms, max(time_ms) - min(time_ms) AS length_ms, count(*) AS rows
+FROM s GROUP BY code, session
+"""

@@ -141,7 +141,7 @@ def user_window_fold(spark: SparkSession, base_dir: str, seconds: int = 5) -> Da
     ship_package(spark)
     readings = read_table(spark, base_dir, "keyed_readings")
     return fold_windows(readings, ["key"], "arrival_ts", seconds, "value",
-                        larger_magnitude, result_type="bigint")
+                        larger_magnitude, result_type="bigint", then_by=("seq",))
 
 
 def custom_stream_source(spark: SparkSession, base_dir: str, partitions: int = 4,

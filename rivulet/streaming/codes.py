@@ -30,8 +30,7 @@ class CodeWindowStream(ExactWindowStream):
         super().__init__(spark, root, ["code"], "event_ts", ["seq"], window_seconds, delay_seconds)
 
     def rows(self, lines: DataFrame) -> DataFrame:
-        return parse_codes(lines)
-
+        return parse_codes(lines).where("event_ts IS NOT NULL")
 
     def partial(self, counted: DataFrame) -> DataFrame:
         return (counted.groupBy("window_start", "window_end", "code")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import strict_long
-from rivulet.plans.codes import split_codes
+from rivulet.plans.codes import MAX_TIMESTAMP_MILLIS, mark_late_codes, parse_codes
 from rivulet.sources.cells import scan_cells
 
 
@@ -14,9 +14,13 @@ def test_number_before_a_line_break_is_no_number(spark):
     assert [r[0] for r in df.select(strict_long(F.col("s"))).collect()] == [12, None, None]
 
 
-def test_smallest_long_as_event_time_is_rejected(spark):
-    lines = spark.sql("select 1L seq, timestamp'2026-03-02' arrival_ts, 'dev-01,-9223372036854775808' value")
-    assert split_codes(lines).first().reason == "time_out_of_range"
+def test_extreme_event_times_are_kept_and_fail_nothing(spark):
+    times = [-2 ** 63, -MAX_TIMESTAMP_MILLIS, 0, 20_000, MAX_TIMESTAMP_MILLIS, 2 ** 63 - 1]
+    lines = spark.createDataFrame([(i, f"dev-01,{t}") for i, t in enumerate(times)], "seq long, value string")
+    codes = parse_codes(lines.withColumn("arrival_ts", F.current_timestamp()))
+    assert codes.count() == len(times)
+    late = mark_late_codes(codes).select("time_ms", "is_late").collect()
+    assert sorted(tuple(r) for r in late) == [(t, False) for t in times[1:-1]]
 
 
 def test_cells_keep_keys_without_wanted_qualifiers_and_bad_bytes(spark):
