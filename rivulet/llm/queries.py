@@ -119,6 +119,7 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of each document without runs of lines seen earlier."""
-    return lines.delete_repeated_lines(corpus(spark, base_dir)).select(
+    """What is left of each document without lines seen earlier, whether they
+    repeat alone or in runs."""
+    return lines.delete_repeated_lines(corpus(spark, base_dir), n=1).select(
         F.col("id").alias("doc_id"), "n_lines", "n_removed", "kept")

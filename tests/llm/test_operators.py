@@ -19,6 +19,7 @@ from rivulet.llm import (
     neighbours,
     passages,
     preferences,
+    queries,
     similarity,
     token_files,
     toxicity,
@@ -140,6 +141,13 @@ def test_repeated_lines(docs):
     assert got[13] == "a\nb\nc\nd" and got[14] == "x" and got[6] == "" and got[2] != ""
 
 
+def test_lines_that_repeat_alone_are_deleted(spark, scratch_dir):
+    rows = [(1, "a\nb\nc"), (2, "x\nb\ny"), (3, "only"), (4, "only")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r.kept for r in queries.delete_repeated_lines(spark, scratch_dir).collect()}
+    assert got == {1: "a\nb\nc", 2: "x\ny", 3: "only", 4: ""}
+
+
 def test_models_on_held_out_texts(spark):
     # Made-up languages and a made-up insult.
     rows = [(i, prose(i, 40) if i % 2 else prose(i, 40).translate(str.maketrans("aeioufg", "öäüßéñç")), "a" if i % 2 else "b",
