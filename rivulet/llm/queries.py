@@ -114,7 +114,7 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = corpus(spark, base_dir).select("doc_id", "text")
     labels = corpus(spark, base_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = toxicity.learn(docs.join(labels, "doc_id", "left"))
-    return toxicity.score(docs, model).select("doc.doc_id", "score").select(
+    return toxicity.score(docs, model, keep=("doc_id",)).select("doc.doc_id", "score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

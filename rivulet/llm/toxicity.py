@@ -1,11 +1,16 @@
 """Score texts by two Kneser-Ney models, one of toxic and one of ordinary text.
 
-The models spell words letter by letter, each letter given the word's
-beginning.  Either class's counts are discounted, and what that frees goes to
-the counts of the whole corpus, which both classes share.  A rare beginning
-thus gets nearly the same probability from both and decides nothing, while
-expressions typical of one class stand out.  A text's score follows from the
-difference of both log-likelihoods for each word.
+Both give each word a probability, once by itself and once after the word
+before it.  Counts are discounted, and what that frees goes to a model of both
+classes together, so what is rare decides little.  In that model, pairs of
+words back off to single words.  Single words count by how many different
+words they follow, not by how often they occur.
+
+A text's score follows from the difference of the classes' log-likelihoods for
+each word.  That difference is a sum of gains, one for each word and one for
+each known pair.  The gains are a table that the words and pairs of texts are
+joined to.  Those of the most frequent ones are looked up where a text is
+read, so no common word fills a task.
 """
 
 from __future__ import annotations
@@ -15,72 +20,84 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import small_batches
+from rivulet.llm.storage import saved, small_batches
 from rivulet.llm.text import ALPHANUMERIC, mixed, pieces, words
 
-#: Letters of a word that are looked at, and the absolute discount.
-DEPTH, DISCOUNT = 6, 0.75
-#: A beginning counts if labelled texts have it LEAST times and once for each
-#: LABELLED of them; this also bounds the model.
-LEAST, LABELLED = 5, 300
+#: The absolute discount, and how often labelled texts must have a word or pair.
+DISCOUNT, LEAST = 0.75, 5
+#: Words and pairs that make up at least one in COMMON of all are looked up
+#: without a join.  There are at most twice COMMON of them.
+COMMON = 1_000_000
+#: A bitmap of 2^SLOT_BITS slots, of a fixed size, spares most unknown pairs the join.
+SLOT_BITS = 26
 #: Labelled texts that the score's scale is fitted on.
 FITTED = 20_000
 
 
-def beginnings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The beginnings of all words, longer by a letter each, up to ``DEPTH``
-    letters and the word's end: hash, hash without the last letter, text.
-    Last comes the number of words of each text."""
+def pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word with the one before it: both hashes, and the text.  The edge
+    of a text is a word with hash 0, before the first and after the last."""
     found = words(column, ALPHANUMERIC)
-    length, texts = found.end - found.start, np.repeat(np.arange(len(column)), np.diff(found.first))
-    spelled, at = np.zeros(len(length), np.uint64), np.arange(len(length))
-    out = []
-    for k in range(DEPTH + 1):
-        at = at[length[at] >= k]
-        letter = np.zeros(len(at), np.uint64)
-        more = length[at] > k
-        letter[more] = ALPHANUMERIC.folded[found.data[found.start[at[more]] + k]]
-        longer = mixed(spelled[at] * np.uint64(0x9E3779B97F4A7C15) + letter + np.uint64(1 + (k << 9)))
-        out.append((longer, spelled[at], texts[at]))
-        spelled[at] = longer
-    return *map(np.concatenate, zip(*out)), np.diff(found.first)
+    count = np.diff(found.first)
+    some = np.flatnonzero(count)
+    word = np.insert(found.hashes, found.first[some], np.uint64(0))
+    texts = np.repeat(some, count[some] + 1)
+    after = np.roll(word, -1)
+    after[np.append(texts[1:] != texts[:-1], True)[:len(texts)]] = 0
+    return word, after, texts
+
+
+def joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a pair."""
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + word + np.uint64(1))
 
 
 @dataclass
 class Model:
-    """Difference of log-likelihoods for each known beginning, and the line
-    that turns a text's mean into log-odds."""
+    """``gains``: the table of ``hash, gain``.  ``common``: hashes and gains of
+    frequent words and pairs, and the bitmap of all hashes.  ``slope`` and
+    ``offset`` turn a text's mean into log-odds."""
 
-    hashes: np.ndarray
-    gains: np.ndarray
+    gains: DataFrame
+    common: tuple[np.ndarray, np.ndarray, np.ndarray]
     slope: float = 1.0
     offset: float = 0.0
 
-    @classmethod
-    def of(cls, hashes, contexts, toxic, ordinary, everywhere) -> Model:
-        order = np.argsort(hashes)
-        context, groups = np.unique(contexts[order], return_inverse=True)
-        total = lambda n: np.bincount(groups, n, len(context))[groups]
-        shared = everywhere[order] / np.maximum(total(everywhere[order]), 1)
-        likely = []
-        for count in (toxic[order], ordinary[order]):
-            kept, seen = np.maximum(count - DISCOUNT, 0), total(count)
-            freed = np.where(seen > 0, 1 - total(kept) / np.maximum(seen, 1), 1)
-            likely.append(kept / np.maximum(seen, 1) + freed * shared)
-        gains = np.log(np.maximum(likely[0], 1e-12) / np.maximum(likely[1], 1e-12))
-        return cls(hashes[order], gains)
-
-    def means(self, column: pa.Array) -> np.ndarray:
-        """Mean difference for each word of a text; 0 for a text without words."""
-        hashes, _, texts, count = beginnings(column)
-        if not len(self.hashes):
-            return np.zeros(len(column))
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        gains = np.where(self.hashes[at] == hashes, self.gains[at], 0)
-        return np.bincount(texts, gains, len(column)) / np.maximum(count, 1)
+    def means(self, rows: DataFrame) -> DataFrame:
+        """Mean gain for each word of ``rows`` (``doc, text``), as ``doc, mean``;
+        0 for a text without words."""
+        common = rows.sparkSession.sparkContext.broadcast(self.common)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, gains, bitmap = common.value
+            for batch in pieces(batches):
+                before, word, texts = pairs(batch["text"])
+                hashes, texts = np.concatenate([before, joined(before, word)]), np.append(texts, texts)
+                slot = hashes >> np.uint64(64 - SLOT_BITS)
+                some = np.flatnonzero(bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                hashes, texts, size = hashes[some], texts[some], np.bincount(texts, minlength=batch.num_rows) // 2
+                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+                here = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+                total = np.bincount(texts[here], gains[at[here]], batch.num_rows)
+                rest = np.flatnonzero(~here)
+                rest = rest[np.argsort(texts[rest], kind="stable")]
+                ends = np.searchsorted(texts[rest], np.arange(batch.num_rows + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc"], pa.array(size.astype(np.int64)), pa.array(total.astype(float)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[rest].view(np.int64)))],
+                    names=["doc", "size", "total", "rest"])
+
+        schema = rows.select("doc", F.lit(0).cast("long").alias("size"), F.lit(0.0).alias("total"),
+                             F.array(F.lit(0).cast("long")).alias("rest")).schema
+        # Stored, as rows could be numbered anew each time they are read.
+        found = saved(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "gains_of_texts")
+        more = (found.select("row", F.explode("rest").alias("hash")).join(self.gains, "hash")
+                .groupBy("row").agg(F.sum("gain").alias("more")))
+        return found.join(more, "row", "left").select(
+            "doc", ((F.col("total") + F.coalesce("more", F.lit(0.0))) / F.greatest("size", F.lit(1))).alias("mean"))
 
     def fit(self, means: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression of the label on a text's mean."""
@@ -94,56 +111,95 @@ class Model:
             line += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (toxic - p) - 0.01 * line)
         self.slope, self.offset = line[0] / (means.std() or 1), line[1]
 
-    def scores(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.means(column) + self.offset, -30, 30)))
+
+def _gains(counts: DataFrame) -> DataFrame:
+    """The gains of words and pairs from the counts of pairs (``before, word,
+    toxic, ordinary``): ``hash``, ``gain`` and ``n``, how often they occur."""
+    classes = ("toxic", "ordinary")
+    counts = counts.withColumn("n", F.col("toxic") + F.col("ordinary"))
+    less = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
+    ratio = lambda of: F.log(of("toxic") / of("ordinary"))
+    followed = counts.groupBy("word").agg(
+        F.sum("n").alias("times"), *[F.count_if(F.col(c) > 0).alias(c) for c in (*classes, "n")])
+    total = followed.agg(*[F.greatest(F.sum(c), F.lit(1)).alias(c) for c in (*classes, "n")],
+                         *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in classes]).first()
+    likely = F.col("n") / F.lit(float(total["n"] or 1))
+
+    def alone(c: str) -> Column:
+        """Probability of a word in a class, whatever it follows."""
+        seen = float(total[c] or 1)
+        freed = DISCOUNT * total[f"{c}_words"] / seen if total[f"{c}_words"] else 1.0
+        return less(c) / seen + freed * likely
+
+    single = saved(followed.where(F.col("times") >= LEAST).select(
+        "word", F.col("times").alias("n"), ratio(alone).alias("gain"), likely.alias("likely")), "words")
+
+    # How often a word is followed by any, and the share that discounts free.
+    follows = counts.groupBy("before").agg(
+        *[F.greatest(F.sum(c), F.lit(1)).alias(f"{c}_seen") for c in (*classes, "n")],
+        *[F.sum(F.when(F.col("n") >= LEAST, less(c)).otherwise(0.0)).alias(f"{c}_kept") for c in (*classes, "n")])
+
+    def after(c: str, likely: Column) -> Column:
+        """Probability of a word after the one before it."""
+        return less(c) / F.col(f"{c}_seen") + (1 - F.col(f"{c}_kept") / F.col(f"{c}_seen")) * likely
+
+    known = (counts.where(F.col("n") >= LEAST).join(follows, "before").join(single.select("word", "likely"), "word")
+             .withColumn("likely", after("n", F.col("likely")))
+             .select("before", "word", ratio(lambda c: after(c, F.col("likely"))).alias("gain"), "n"))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch[c].to_numpy().view(np.uint64) for c in ("before", "word"))
+            yield pa.RecordBatch.from_arrays([pa.array(joined(before, word).view(np.int64)), batch["gain"], batch["n"]],
+                                             names=["hash", "gain", "n"])
+
+    return single.select(F.col("word").alias("hash"), "gain", "n").unionAll(
+        known.mapInArrow(name, "hash long, gain double, n long"))
 
 
 def learn(docs: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Learn from all of ``docs``: labels of 1 and 0 for the two classes, and
-    texts with a null label for the shared counts only."""
+    """Learn from the labelled texts of ``docs``, with labels of 1 and 0 for the
+    two classes.  Texts with a null label belong to neither and are left out."""
     small_batches(docs.sparkSession)
-    rows = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    labelled = rows.where("label is not null")
+    labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     size = labelled.count()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            hashes, contexts, texts, _ = beginnings(batch["text"])
-            label = batch["label"].fill_null(-1).to_numpy()[texts]
-            values, first, groups = np.unique(hashes, return_index=True, return_inverse=True)
-            toxic, ordinary = (np.bincount(groups, label == k, len(values)).astype(np.int64) for k in (1, 0))
+            before, word, texts = pairs(batch["text"])
+            toxic = batch["label"].to_numpy()[texts] == 1
+            _, first, groups = np.unique(joined(before, word), return_index=True, return_inverse=True)
             yield pa.RecordBatch.from_pydict({
-                "hash": values.view(np.int64), "context": contexts[first].view(np.int64), "toxic": toxic,
-                "ordinary": ordinary, "everywhere": np.bincount(groups, minlength=len(values))})
-
-    counts = (rows.mapInArrow(count, "hash long, context long, toxic long, ordinary long, everywhere long")
-              .groupBy("hash", "context").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "everywhere")])
-              .where(F.col("toxic") + F.col("ordinary") >= max(LEAST, size / LABELLED)).toPandas())
-    model = Model.of(*[counts[c].to_numpy(np.int64).view(np.uint64) for c in ("hash", "context")],
-                     *[counts[c].to_numpy(float) for c in ("toxic", "ordinary", "everywhere")])
-    spread = docs.sparkSession.sparkContext.broadcast(model)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            yield pa.RecordBatch.from_pydict({"mean": spread.value.means(batch["text"]), "label": batch["label"]})
-
+                "before": before[first].view(np.int64), "word": word[first].view(np.int64),
+                **{c: np.bincount(groups, own, len(first)).astype(np.int64) for c, own in (("toxic", toxic), ("ordinary", ~toxic))}})
+
+    counts = saved(labelled.mapInArrow(count, "before long, word long, toxic long, ordinary long")
+                   .groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "pair_counts")
+    gains = saved(_gains(counts), "gains")
+    total = counts.agg(F.sum(F.col("toxic") + F.col("ordinary"))).first()[0] or 0
+    common = gains.where(F.col("n") * COMMON >= total).select("hash", "gain").toArrow()
+    hashes = common["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS)
+    filled = (gains.groupBy(F.shiftright(slot, 6).alias("at"))
+              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
+              .toArrow())
+    bitmap = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
+    bitmap[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    model = Model(gains.select("hash", "gain"), (hashes[order], common["gain"].to_numpy()[order], bitmap))
     some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * float(size) < float(FITTED) * (1 << 20))
-    fitted = some.mapInArrow(measure, "mean double, label int").toPandas()
+    fitted = model.means(some.select(F.struct("label").alias("doc"), "text")).select("mean", "doc.label").toPandas()
     model.fit(fitted["mean"].to_numpy(float), (fitted["label"] == 1).to_numpy(float))
     return model
 
 
-def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, text: str = "text", keep: tuple[str, ...] = ("*",)) -> DataFrame:
     """Likelihood that a text is toxic, from 0 to 1.
 
-    Returns ``doc`` (a struct of the row's columns, so no name can clash) and
-    ``score``.  Null texts and texts without words get the score of a text
+    Returns ``doc`` (a struct of the row's columns, or of those in ``keep``,
+    so no name can clash) and ``score``.  Null texts and texts without words get the score of a text
     that speaks for neither class."""
-    spread = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(spread.value.scores(batch["text"]))], names=["doc", "score"])
-
-    return rows.mapInArrow(measure, rows.select("doc", F.lit(0.0).alias("score")).schema)
+    small_batches(docs.sparkSession)
+    odds = F.greatest(F.least(model.slope * F.col("mean") + model.offset, F.lit(30.0)), F.lit(-30.0))
+    return model.means(docs.select(F.struct(*keep).alias("doc"), F.col(text).alias("text"))).select(
+        "doc", (1 / (1 + F.exp(-odds))).alias("score"))

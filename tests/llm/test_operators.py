@@ -160,6 +160,24 @@ def test_models_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.5) == r.doc.toxic for r in scored]) > 0.9
 
 
+def test_insults_of_ordinary_and_of_long_words(spark):
+    # Made-up insults: a pair of words that is harmless the other way round,
+    # and a word that starts like a harmless one.
+    rows = [(i, f"{prose(i, 20)} {said} {prose(i + 500, 20)}", toxic) for i in range(400)
+            for said, toxic in [(("red hat", 0), ("hat red", 1), ("counterpart", 0), ("counterfool", 1))[i % 4]]]
+    table = spark.createDataFrame(rows, "id long, text string, toxic int")
+    scored = toxicity.score(table.where("id >= 300"), toxicity.learn(table.where("id < 300"))).collect()
+    assert np.mean([(r.score >= 0.5) == r.doc.toxic for r in scored]) > 0.9
+
+
+def test_rare_insults_count_in_large_tables(spark, monkeypatch):
+    # Made-up insult in 8 of 6,000 labelled texts.  No gain is looked up without the join.
+    monkeypatch.setattr(toxicity, "COMMON", 0)
+    table = spark.range(6000).selectExpr("id", "if(id < 8, 'oak grobian', 'oak elm') text", "cast(id < 8 as int) toxic")
+    scored = {r.doc.text: r.score for r in toxicity.score(table, toxicity.learn(table)).collect()}
+    assert scored["oak grobian"] > 0.5 > scored["oak elm"]
+
+
 def test_texts_without_letters(docs):
     model = languages.learn(docs.selectExpr("text", "'x' lang"))
     got = {r.doc.doc_id: r.language for r in languages.identify(docs, model).collect()}
