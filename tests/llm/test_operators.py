@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rivulet.llm import (
     decontamination,
     fingerprints,
@@ -84,6 +85,15 @@ def test_near_duplicates_of_nothing(docs):
     assert similarity.similar_documents(empty(docs)).count() == 0
 
 
+def test_one_of_each_class_stays_whatever_its_id(spark):
+    # Made-up rows: ids are missing or stand for several documents.
+    rows = [(None, prose(1, 60)), (None, prose(2, 60)), (5, prose(3, 60)), (5, prose(3, 60)), (5, prose(4, 60)),
+            (7, prose(1, 60)), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, corpus_pipeline.keep_one_of_each(spark, docs, "").collect()), key=str)
+    assert got == sorted([(7, prose(1, 60)), (None, prose(2, 60)), (5, prose(3, 60)), (5, prose(4, 60)), (8, None)], key=str)
+
+
 def test_decontamination(spark, docs, texts):
     items = spark.createDataFrame([("a", " ".join((texts[5] or "").split()[:45])), ("b", "one"), ("c", None), (None, "a b")],
                                   "item_id string, text string")
