@@ -94,6 +94,14 @@ def test_one_of_each_class_stays_whatever_its_id(spark):
     assert got == sorted([(7, prose(1, 60)), (None, prose(2, 60)), (5, prose(3, 60)), (5, prose(4, 60)), (8, None)], key=str)
 
 
+def test_short_texts_keep_their_language(spark):
+    # Made-up rows; the last two have no letters and no known n-gram.
+    rows = [*((i, prose(i, 40), "a") for i in range(20)), (20, "Re.", "b"), (21, "12.", "a"), (22, "zzzz qqqq " * 9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert got == {**dict.fromkeys(range(20), "a"), 20: "b"}
+
+
 def test_decontamination(spark, docs, texts):
     items = spark.createDataFrame([("a", " ".join((texts[5] or "").split()[:45])), ("b", "one"), ("c", None), (None, "a b")],
                                   "item_id string, text string")
