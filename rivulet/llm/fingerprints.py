@@ -63,8 +63,9 @@ def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST,
 
 def fingerprint(text: Column, bitmap: str) -> Column:
     """Fingerprint of a text: its density, then the hashes of the subsets at
-    that density and the next.  Equal texts have equal fingerprints; a text
-    without a term in the lexicon has only empty subsets."""
+    that density and the next.  Equal texts have equal fingerprints.  All terms
+    count in a text that has none in the lexicon; one without terms has only
+    empty subsets."""
     bits = F.split(F.lit(bitmap), ",").cast("array<bigint>")
 
     def known(t: Column) -> Column:
@@ -96,7 +97,10 @@ def fingerprint(text: Column, bitmap: str) -> Column:
         return bind(density(chosen), lambda k: bind(sparser(chosen, k), lambda some: F.concat(
             k.cast("string"), hashes(some), hashes(sparser(some, k + 1)))))
 
-    return bind(F.array_sort(F.filter(terms(text), known)), describe)
+    def chosen(own: Column) -> Column:
+        return bind(F.filter(own, known), lambda some: F.when(F.size(some) > 0, some).otherwise(own))
+
+    return bind(F.array_sort(bind(terms(text), chosen)), describe)
 
 
 def likeness(a: Column, b: Column) -> Column:

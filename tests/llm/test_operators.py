@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rivulet.llm import (
@@ -131,6 +132,13 @@ def test_fingerprints_and_neighbours(spark, docs):
     assert after == {k: k - 1 if k > 1 else 16 for k in range(1, 17)}
 
 
+def test_texts_outside_the_lexicon_are_told_apart(spark, docs):
+    bitmap = fingerprints.lexicon(empty(docs))
+    a, b, c = (fingerprints.fingerprint(F.lit(t), bitmap) for t in ("oak elm ash", "fir yew box", "Ash, elm oak"))
+    row = spark.range(1).select(fingerprints.likeness(a, b).alias("other"), fingerprints.likeness(a, c).alias("same")).first()
+    assert (row.other, row.same) == (0.0, 1.0)
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_token_files_round_trip(docs, texts, by_word):
     from tokenizers import Tokenizer
