@@ -100,9 +100,12 @@ def repeated_spans(docs: DataFrame, n: int) -> DataFrame:
                 starts = np.flatnonzero(new[:len(some)])
                 length = np.diff(np.append(starts, len(some)))
                 nodes = whole[some].view(np.uint8).reshape(-1, 8)[:, :NODE_BYTES]
+                ids, start = batch["id"].take(pa.array(text[starts])), place[starts] - found.first[text[starts]]
+                key = key[starts]
+                if not sent:  # these meet no others, so they are spread evenly
+                    key = mixed(mixed(ids.fill_null(0).to_numpy().astype(np.uint64)) + start.astype(np.uint64))
                 return pa.RecordBatch.from_arrays(
-                    [pa.array(key[starts].view(np.int64)), batch["id"].take(pa.array(text[starts])),
-                     pa.array((place[starts] - found.first[text[starts]]).astype(np.int32)),
+                    [pa.array(key.view(np.int64)), ids, pa.array(start.astype(np.int32)),
                      pa.array(length.astype(np.int32)),
                      binary(nodes, np.append(0, np.cumsum(length)) * sent)],
                     names=["key", "id", "start", "length", "nodes"])

@@ -65,6 +65,20 @@ def test_repeated_passages(docs, texts):
     assert passages.remove_repeats(empty(docs)).count() == 0
 
 
+def test_known_repeats_are_spread_over_tasks(spark):
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        docs = spark.range(40).selectExpr("id", "repeat('oak ', 60) text")
+        spans = passages.repeated_spans(docs, 35).selectExpr("id", "spark_partition_id() task").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.id for r in spans} == set(range(40)) and len({r.task for r in spans}) > 4
+
+
 @pytest.mark.parametrize("limits", [{}, {"CHUNK": 400, "BLOCK": 1}])
 def test_near_duplicates(docs, texts, limits, monkeypatch):
     for name, value in limits.items():
