@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
+    alignment,
+    bpe,
     decontamination,
     fingerprints,
     languages,
@@ -123,3 +125,29 @@ def delete_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     repeat alone or in runs."""
     return lines.delete_repeated_lines(corpus(spark, base_dir), n=1).select(
         F.col("id").alias("doc_id"), "n_lines", "n_removed", "kept")
+
+
+def encode_and_decode(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of each document, and the text they decode to.
+
+    ``tokenizer`` is the path of a byte-level ``tokenizers`` file; by default
+    that in the folder ``TOKENIZER_DIR`` names."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode(corpus(spark, base_dir), tokenizer)
+    return bpe.decode(encoded, tokenizer).select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in
+    each document, and how common its links are in the corpus.
+
+    ``tokenizers`` is the folder of both files, by default ``TOKENIZER_DIR``."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(corpus(spark, base_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                              os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.with_link_counts(aligned.withColumn("groups", digest)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
+        "count_sum", F.col("groups").alias("groups_sha256"))

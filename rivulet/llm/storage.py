@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,17 @@ from rivulet.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-#: Most rows that Spark hands to a Python task at once.  Texts are long, and
-#: Spark's default of 10,000 would take much memory on both sides.
-BATCH_ROWS = 2000
+#: Most rows and bytes that Spark hands to a Python task at once.  Texts are
+#: long, and Spark's defaults would take much memory on both sides.
+BATCH_ROWS, BATCH_BYTES = 2000, 16 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
     """Let Spark send texts to Python tasks in batches of bounded memory."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
+    for setting, most in [("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS),
+                          ("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)]:
+        if not 0 < int(re.sub("[bB]$", "", spark.conf.get(setting))) <= most:
+            spark.conf.set(setting, most)
 
 
 def corpus(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
