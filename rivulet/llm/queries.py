@@ -22,6 +22,7 @@ from rivulet.llm import (
     mixing,
     neighbours,
     passages,
+    ranking,
     similarity,
     token_files,
     toxicity,
@@ -151,3 +152,9 @@ def align_tokenizers(spark: SparkSession, base_dir: str, tokenizers: str | None
     return alignment.with_link_counts(aligned.withColumn("groups", digest)).select(
         F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
         "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each ``benchmark`` item best."""
+    return ranking.rank(corpus(spark, base_dir), corpus(spark, base_dir, "benchmark")).select(
+        F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
