@@ -148,7 +148,7 @@ def domain_traffic_documents(spark: SparkSession, base_dir: str,
 
 
 # Reference SQL (DuckDB).
-_MARKED = """
+MARKED_ROWS_SQL = """
 , marked AS (
   SELECT *, to_timestamp(floor(epoch(event_ts) / 60) * 60) AS window_start,
          max(event_ts) OVER (ORDER BY arrival_ts, topic, "partition", "offset"
@@ -160,13 +160,13 @@ _MARKED = """
          coalesce(window_start + INTERVAL 60 SECOND <= high - INTERVAL 10 SECOND, false) AS is_late
   FROM marked
 )"""
-DOMAIN_TRAFFIC_PER_MINUTE_SQL = with_log_ctes(_MARKED + """
+DOMAIN_TRAFFIC_PER_MINUTE_SQL = with_log_ctes(MARKED_ROWS_SQL + """
 SELECT window_start, window_end, domain,
        arg_max(epoch_ms(event_ts), (arrival_ts, topic, "partition", "offset")) AS time_ms,
        sum(traffic)::BIGINT AS traffic
 FROM flagged WHERE NOT is_late GROUP BY window_start, window_end, domain
 """)
-LATE_LOG_ROWS_DROPPED_SQL = with_log_ctes(_MARKED + """
+LATE_LOG_ROWS_DROPPED_SQL = with_log_ctes(MARKED_ROWS_SQL + """
 SELECT topic, "partition", "offset", event_ts, domain, traffic, window_start, watermark
 FROM flagged WHERE is_late
 """)
@@ -176,7 +176,7 @@ SELECT CAST(window_start AS DATE) AS event_date, window_start, domain,
        sum(traffic)::BIGINT AS traffic, count(*) AS rows
 FROM m GROUP BY ALL
 """)
-DOMAIN_TRAFFIC_DOCUMENTS_SQL = with_log_ctes(_MARKED + """
+DOMAIN_TRAFFIC_DOCUMENTS_SQL = with_log_ctes(MARKED_ROWS_SQL + """
 , agg AS (
   SELECT domain,
          arg_max(epoch_ms(event_ts), (arrival_ts, topic, "partition", "offset")) AS time_ms,

@@ -16,8 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.plans.access_log import ARRIVAL_ORDER, valid_rows
-from rivulet.plans.traffic import DELAY_SECONDS, PER_MINUTE_COLUMNS, WINDOW_SECONDS, to_documents
+from rivulet.plans.access_log import ARRIVAL_ORDER, valid_rows, with_log_ctes
+from rivulet.plans.traffic import (
+    DELAY_SECONDS,
+    MARKED_ROWS_SQL,
+    PER_MINUTE_COLUMNS,
+    WINDOW_SECONDS,
+    to_documents,
+)
 from rivulet.sinks.documents import DocumentStore
 from rivulet.streaming.exact_windows import ExactWindowStream, emit_partitioned
 
@@ -37,6 +43,9 @@ OPEN = T.StructType([
 ])
 LATE_COLUMNS = ["topic", "partition", "offset", "event_ts", "domain", "traffic",
                 "window_start", "watermark"]
+#: Batch id of the corrected documents: the last, so they win over streamed ones.
+CORRECTIONS = 2 ** 62
+CORRECTION_COLUMNS = ["doc_id", "window_start", "domain", "late_rows", "streamed_traffic", "traffic"]
 
 
 class DomainTrafficStream(ExactWindowStream):
@@ -82,7 +91,7 @@ class DomainTrafficStream(ExactWindowStream):
         emit_partitioned(results, self.results_path, batch_id)
         self.store.upsert(to_documents(results), batch_id)
         if late is not None:
-            emit_partitioned(late.select(*LATE_COLUMNS), self.late_path, batch_id)
+            emit_partitioned(late.select(*LATE_COLUMNS, "arrival_ts"), self.late_path, batch_id)
 
     def results(self) -> DataFrame:
         """Every emitted (window, domain) result."""
@@ -92,6 +101,37 @@ class DomainTrafficStream(ExactWindowStream):
         """Every valid row that was not counted, with its watermark."""
         return self.spark.read.parquet(self.late_path).select(*LATE_COLUMNS)
 
+    def corrections(self) -> DataFrame:
+        """One row for each window and domain with late rows: the document to
+        change, and its traffic with those rows.
+
+        A window that was never emitted gets a new document, named after the
+        late row that arrived last.
+        """
+        late = self.spark.read.parquet(self.late_path)
+        arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+        missed = (late.groupBy("window_start", "domain")
+                  .agg(F.count("*").alias("late_rows"), F.sum("traffic").alias("late_traffic"),
+                       F.max_by(F.unix_millis("event_ts"), arrival).alias("late_ms")))
+        streamed = self.results().select(
+            "window_start", "domain", "time_ms", F.col("traffic").alias("streamed_traffic"))
+        name = F.concat(F.coalesce("time_ms", "late_ms").cast("string"), F.lit("-"), F.col("domain"))
+        total = F.coalesce("streamed_traffic", F.lit(0)) + F.col("late_traffic")
+        return (missed.join(streamed, ["window_start", "domain"], "left")
+                .withColumn("time_ms", F.coalesce("time_ms", "late_ms"))
+                .select(name.alias("doc_id"), "window_start", "domain", "late_rows", "streamed_traffic",
+                        total.cast("long").alias("traffic"), "time_ms"))
+
+    def correct(self) -> DataFrame:
+        """Upsert every corrected document, and return the corrections.
+
+        They are worked out anew from the results and all late rows and replace
+        the earlier ones, so a rerun changes nothing; after the stream has
+        gone on, a rerun brings them up to date."""
+        corrections = self.corrections()
+        self.store.upsert(to_documents(corrections), CORRECTIONS)
+        return corrections.select(*CORRECTION_COLUMNS)
+
 
 def domain_traffic_documents_stream(spark: SparkSession, base_dir: str,
                                     root: str | None = None) -> DataFrame:
@@ -104,3 +144,32 @@ def domain_traffic_documents_stream(spark: SparkSession, base_dir: str,
     job = DomainTrafficStream(spark, root or run_dir(spark, "domain_traffic_stream"))
     job.run_available(read_topic_stream(spark, base_dir))
     return job.store.current()
+
+
+def domain_traffic_corrections(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the topic records in ``base_dir`` through the flagship job, then
+    add the rows that came too late to the stored documents."""
+    from rivulet.session import run_dir, use_utc
+    from rivulet.sources.topic import read_topic_stream
+
+    use_utc(spark)
+    job = DomainTrafficStream(spark, root or run_dir(spark, "domain_traffic_corrections"))
+    job.run_available(read_topic_stream(spark, base_dir))
+    return job.correct()
+
+
+# Reference SQL (DuckDB).
+DOMAIN_TRAFFIC_CORRECTIONS_SQL = with_log_ctes(MARKED_ROWS_SQL + """
+, streamed AS (
+  SELECT window_start, domain, sum(traffic)::BIGINT AS traffic,
+         arg_max(epoch_ms(event_ts), (arrival_ts, topic, "partition", "offset")) AS time_ms
+  FROM flagged WHERE NOT is_late GROUP BY ALL
+), missed AS (
+  SELECT window_start, domain, count(*) AS late_rows, sum(traffic)::BIGINT AS traffic,
+         arg_max(epoch_ms(event_ts), (arrival_ts, topic, "partition", "offset")) AS time_ms
+  FROM flagged WHERE is_late GROUP BY ALL
+)
+SELECT coalesce(s.time_ms, m.time_ms)::VARCHAR || '-' || m.domain AS doc_id, m.window_start, m.domain,
+       m.late_rows, s.traffic AS streamed_traffic, (coalesce(s.traffic, 0) + m.traffic)::BIGINT AS traffic
+FROM missed m LEFT JOIN streamed s ON s.window_start = m.window_start AND s.domain = m.domain
+""")

@@ -28,6 +28,14 @@ USER_DOMAIN = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+# Full exports of the ownership table; rows of one export share its time.
+OWNER_SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_ts", T.TimestampType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("domain", T.StringType()),
+])
+
 # Lines of person CSV files as stored.
 PEOPLE_CSV = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -77,6 +85,7 @@ KEYED_READINGS = T.StructType([
 SCHEMAS = {
     "log_records": LOG_RECORDS,
     "user_domain": USER_DOMAIN,
+    "owner_snapshots": OWNER_SNAPSHOTS,
     "people_csv": PEOPLE_CSV,
     "word_lines": WORD_LINES,
     "student_lines": STUDENT_LINES,
