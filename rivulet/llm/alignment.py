@@ -90,7 +90,8 @@ class Aligner:
         for side, ids in enumerate((a, b)):
             _, bounds, ends, data = self.spelled(side, ids)
             edges = ends[bounds].tolist()
-            same &= [data[start:end] == f" {text}".encode() for text, start, end in zip(texts, edges, edges[1:])]
+            same &= np.array([data[start:end] == f" {text}".encode()
+                              for text, start, end in zip(texts, edges, edges[1:])], bool)
         kept = np.flatnonzero(same)
         return kept, self.spelled(0, [a[i] for i in kept]), self.spelled(1, [b[i] for i in kept])
 
@@ -175,7 +176,8 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     kept = [c for c in aligned.columns if c != "links"]
 
     def summed(rows: pa.Table, found: pa.Table) -> pa.Table:
-        places, bounds = listed(rows, "places")
+        places, bounds = listed(rows)
+        found = found.sort_by("place")
         out = [rows[c] for c in kept] + [pa.array(np.diff(bounds), pa.int64())]
         for column in ("count", "best"):
             values = found[column].to_numpy().astype(np.int64)[places] if len(places) else places

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.packs import distinct_values, listed, pack, unpack
+from rivulet.llm.packs import distinct_values, listed, pack, squeezed, unpack, unsqueezed
 from rivulet.llm.storage import small_batches
 from rivulet.llm.text import pieces
 from rivulet.llm.vocabulary import byte_level_pieces
@@ -29,6 +29,12 @@ from rivulet.llm.vocabulary import byte_level_pieces
 WORDS = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+#: Most words that are known before the corpus is read, and the longest of
+#: them in bytes; texts in the sample they come from.  They spare most words a
+#: join and never change the result.
+COMMON, COMMON_BYTES, SAMPLE = 700_000, 64, 30_000
+
+
 @lru_cache(maxsize=1)
 def tokenizer_from(text: str):
     """The worker's tokenizer, which tasks that follow each other share."""
@@ -63,6 +69,12 @@ def split_words(text: Column, special: list[str]) -> Column:
             .otherwise(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))))
 
 
+def binary_parts(column: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """Bounds of the entries of a whole binary column, and its bytes."""
+    _, ends, data = column.buffers()
+    return np.frombuffer(ends, np.int32)[:len(column) + 1], data if data is not None else pa.py_buffer(b"")
+
+
 def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode each text, without special tokens around it.
 
@@ -76,29 +88,61 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     model = spark.sparkContext.broadcast(source)
     special = [token["content"] for token in json.loads(source).get("added_tokens", [])]
     words = docs.select(F.col(key).alias("id"), split_words(F.col(text), special).alias("words"))
-    packs = pack(words, "words", "words")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ``value`` by its ids.  Equal words follow each other."""
         tokenizer = tokenizer_from(model.value)
         for batch in pieces(batches, "value"):
-            found = tokenizer.encode_batch_fast(batch["value"].to_pylist(), add_special_tokens=False)
+            coded = batch["value"].dictionary_encode()
+            found = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
             ids = pa.array([np.array(one.ids, "<u4").tobytes() for one in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["value"], ids], names=["value", "ids"])
-
-    entries = distinct_values(packs)
-    table = entries.select("value").distinct().mapInArrow(encoded, "value string, ids binary")
+            yield batch.append_column("ids", ids.take(coded.indices))
+
+    def for_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same, with all words of a pack in one small row: how many there
+        are, their places, how many ids each has, and the ids."""
+        for batch in encoded(batches):
+            batch = batch.sort_by("pack")
+            numbers, places = batch["pack"].to_numpy(), batch["place"].to_numpy()
+            ends, data = binary_parts(batch["ids"])
+            ids = np.frombuffer(data, "<u4")
+            starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+            rows = [squeezed(np.concatenate([[b - a], places[a:b], np.diff(ends[a:b + 1]) // 4, ids[ends[a] // 4:ends[b] // 4]]))
+                    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(numbers)])]
+            yield pa.RecordBatch.from_pydict({"pack": numbers[starts], "found": pa.array(rows, pa.binary())})
+
+    share = min(1.0, SAMPLE / max(1, docs.count()))
+    often = (words.sample(share, seed=1).select(F.explode("words").alias("value"))
+             .where(F.octet_length("value") <= COMMON_BYTES).groupBy("value").count()
+             .orderBy(F.desc("count"), "value").limit(COMMON).repartition("value"))
+    common = (often.mapInArrow(encoded, "value string, count long, ids binary").toArrow()
+              .sort_by([("count", "descending")]).combine_chunks())
+    common_ids = spark.sparkContext.broadcast(common["ids"].combine_chunks() if len(common) else pa.array([], pa.binary()))
+    packs = pack(words, "words", "words", common["value"].combine_chunks() if len(common) else None)
 
     def assemble(rows: pa.Table, found: pa.Table) -> pa.Table:
-        places, bounds = listed(rows, "places")
-        if not len(places):
-            ids = pa.array([b""] * len(rows), pa.binary())
+        places, bounds = listed(rows)
+        own, sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        for row in found["found"].to_pylist():
+            numbers = unsqueezed(row)
+            n = int(numbers[0])
+            own.append(numbers[1:n + 1].astype(np.int64))
+            sizes.append(numbers[n + 1:2 * n + 1].astype(np.int64))
+            ids.append(numbers[2 * n + 1:].tobytes())
+        ends = np.append(0, 4 * np.cumsum(np.concatenate(sizes))).astype(np.int32)
+        new = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(b"".join(ids))])
+        new = new.take(pa.array(np.argsort(np.concatenate(own))))
+        ids = pa.concat_arrays([common_ids.value, new])
+        if len(places):
+            ends, data = binary_parts(ids.take(pa.array(places)))
+            ids = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends[bounds]), data])
         else:
-            flat = found["ids"].combine_chunks().take(pa.array(places))
-            ends = np.frombuffer(flat.buffers()[1], np.int32)[flat.offset:flat.offset + len(flat) + 1]
-            ids = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends[bounds].copy()), flat.buffers()[2]])
+            ids = pa.array([b""] * len(rows), pa.binary())
         return pa.table([rows["id"], ids], names=["id", "ids"])
 
-    found = entries.join(table, "value").select("pack", "place", "ids")
+    entries = distinct_values(packs)
+    found = (entries.select("pack", "place", "value").repartition("value").sortWithinPartitions("value")
+             .mapInArrow(for_packs, "pack long, found binary"))
     return unpack(packs, found, assemble, f"id {docs.schema[key].dataType.simpleString()}, ids binary")
 
 
@@ -115,10 +159,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for batch in pieces(batches, "ids"):
             ids = [np.frombuffer(one or b"", "<u4") for one in batch["ids"].to_pylist()]
             bounds = np.cumsum([0, *map(len, ids)])
-            flat = table.value.take(pa.array(np.concatenate(ids)))
-            ends = np.frombuffer(flat.buffers()[1], np.int32)[bounds] if len(flat) else bounds
-            data = flat.buffers()[2].to_pybytes() if len(flat) else b""
-            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            ends, data = binary_parts(table.value.take(pa.array(np.concatenate(ids))))
+            ends, data = ends[bounds], data.to_pybytes()
+            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends.tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "text"])
 

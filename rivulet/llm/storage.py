@@ -41,7 +41,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     without computing ``df`` again, and later plans know its true size.
     """
     path = run_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
