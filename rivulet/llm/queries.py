@@ -115,8 +115,12 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likelihood that each document is toxic, learned from four fifths of the
     rows of ``labels``."""
     docs = corpus(spark, base_dir).select("doc_id", "text")
-    labels = corpus(spark, base_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.learn(docs.join(labels, "doc_id", "left"))
+    labels = corpus(spark, base_dir, "labels").where(~held_out()).where("toxic in (0, 1)")
+    # So many labels that they can be broadcast: texts stay where they are.
+    share = toxicity.LEARNED / max(1, labels.count())
+    some = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    model = toxicity.learn(docs.join(F.broadcast(some), "doc_id"), corpus=docs)
     return toxicity.score(docs, model, keep=("doc_id",)).select("doc.doc_id", "score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

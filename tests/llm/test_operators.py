@@ -210,9 +210,8 @@ def test_insults_of_ordinary_and_of_long_words(spark):
     assert np.mean([(r.score >= 0.5) == r.doc.toxic for r in scored]) > 0.9
 
 
-def test_rare_insults_count_in_large_tables(spark, monkeypatch):
-    # Made-up insult in 8 of 6,000 labelled texts.  No gain is looked up without the join.
-    monkeypatch.setattr(toxicity, "COMMON", 0)
+def test_rare_insults_count_in_large_tables(spark):
+    # Made-up insult in 8 of 6,000 labelled texts.
     table = spark.range(6000).selectExpr("id", "if(id < 8, 'oak grobian', 'oak elm') text", "cast(id < 8 as int) toxic")
     scored = {r.doc.text: r.score for r in toxicity.score(table, toxicity.learn(table)).collect()}
     assert scored["oak grobian"] > 0.5 > scored["oak elm"]
