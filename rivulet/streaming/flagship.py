@@ -133,6 +133,18 @@ class DomainTrafficStream(ExactWindowStream):
         return corrections.select(*CORRECTION_COLUMNS)
 
 
+def domain_traffic_per_minute_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the topic records in ``base_dir`` through the flagship job to
+    their end, and return the traffic per domain and minute."""
+    from rivulet.session import run_dir, use_utc
+    from rivulet.sources.topic import read_topic_stream
+
+    use_utc(spark)
+    job = DomainTrafficStream(spark, root or run_dir(spark, "domain_traffic_per_minute"))
+    job.run_available(read_topic_stream(spark, base_dir))
+    return job.results()
+
+
 def domain_traffic_documents_stream(spark: SparkSession, base_dir: str,
                                     root: str | None = None) -> DataFrame:
     """Stream the topic records in ``base_dir`` through the flagship job,

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.plans.words import socket_tokens
+from rivulet.session import run_dir, use_utc
 from rivulet.streaming.exact_windows import ExactWindowStream, emit_partitioned
+from rivulet.tables import stream_table
 
 OPEN = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -40,7 +42,6 @@ class WindowedWordCount(ExactWindowStream):
         socket = lines.where(F.col("source") == "socket")
         return socket_tokens(socket, lower=False).withColumnRenamed("token", "word")
 
-
     def partial(self, counted: DataFrame) -> DataFrame:
         return (counted.groupBy("window_start", "window_end", "word")
                 .agg(F.count("*").alias("count")))
@@ -54,3 +55,12 @@ class WindowedWordCount(ExactWindowStream):
 
     def counts(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/counts").select(*COUNT_COLUMNS)
+
+
+def run_word_count_tumbling(spark: SparkSession, base_dir: str, root: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Stream the socket feed to its end; return the counts of all windows."""
+    use_utc(spark)
+    job = WindowedWordCount(spark, root or run_dir(spark, "word_count_tumbling"))
+    job.run_available(stream_table(spark, base_dir, "word_lines", max_files))
+    return job.counts()
