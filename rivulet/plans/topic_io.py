@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import decode_utf8, format_time
 from rivulet.plans.access_log import COORDINATES, valid_rows, with_log_ctes
 from rivulet.plans.words import word_count_batch
-from rivulet.session import run_dir, use_utc
+from rivulet.session import run_dir, ship_package, use_utc
 from rivulet.sinks.text import (
     read_bucketed,
     read_lines,
@@ -122,6 +122,7 @@ def log_minute_buckets(spark: SparkSession, base_dir: str,
     everything available now, so many input files at a time), and return the
     lines read back."""
     use_utc(spark)
+    ship_package(spark)
     out = output or run_dir(spark, "log_minute_buckets")
     records = read_topic_stream(spark, base_dir, max_files_per_trigger=files_per_batch)
     archive_by_minute(records, out, available_now=True).awaitTermination()

@@ -69,43 +69,49 @@ def test_split_fields_drops_trailing_empties(spark):
     assert got == [["a", "", "b"], ["", "a"], [""], []]
 
 
-def test_word_count_of_three_lines(spark):
-    # Made-up text lines for the test.
-    df = spark.createDataFrame([("amber kite",), ("amber loom",), ("amber quiet loom",)],
-                               "value string")
-    words = df.select(F.explode(tokens(F.col("value"), " ", lower=True)).alias("w"))
+def test_words_count_alike_in_any_case_and_spacing(spark):
+    # Made-up lines: leading, trailing and double blanks, an empty line, other alphabets.
+    lines = ["  Ünit unit", "ÜNIT  üNIT Unit ", "", " ", "x" * 3000, "unit"]
+    words = spark.createDataFrame([(line,) for line in lines], "value string").select(
+        F.explode(tokens(F.col("value"), " ", lower=True)).alias("w"))
     got = {r.w: r["count"] for r in words.groupBy("w").count().collect()}
-    assert got == {"amber": 3, "loom": 2, "kite": 1, "quiet": 1}
-
-
-# People made up for the test.
-PEOPLE = ["name,age,job,salary", "orla,41,baker,3100", "piet,35,pilot,5200",
-          "runa,29,tailor,2800", "sevi,41,gardener,2600"]
+    assert got == {"ünit": 3, "unit": 3, "x" * 3000: 1}
 
 
 def test_people_sql_summaries(spark):
-    lines = spark.createDataFrame([("p.csv", i + 1, line) for i, line in enumerate(PEOPLE)],
-                                  "file_name string, line_no int, line string")
-    parse_people(lines).createOrReplaceTempView("people")
-    summary = sorted(map(tuple, spark.sql(PEOPLE_AGE_SUMMARY_QUERY).collect()))
-    assert summary == [(29, 2800, 1), (35, 5200, 1), (41, 5700, 2)]
-    products = sorted((r.name, r.product) for r in spark.sql(PEOPLE_AGE_TIMES_SALARY_QUERY).collect())
-    assert products == [("orla", 127100), ("piet", 182000), ("runa", 81200), ("sevi", 106600)]
-
-
-def test_top_two_per_key(spark):
-    df = spark.createDataFrame([(1, "plum"), (1, "quince"), (1, "fig"), (2, "pear"),
-                                (3, "lime"), (4, "medlar")], "k int, v string")
-    got = sorted(map(tuple, top_n_per_group(df, ["k"], [F.asc("v")], 2, rank_col=None).collect()))
-    assert got == [(1, "fig"), (1, "plum"), (2, "pear"), (3, "lime"), (4, "medlar")]
-
-
-def test_changelog_pairs(spark):
-    occ = spark.createDataFrame([(1, 1, "a", 0), (2, 1, "b", 0), (3, 1, "a", 1)],
-                                "line_id long, position int, word string, prior long")
-    got = sorted(map(tuple, changelog(occ).collect()))
-    assert got == [(1, 1, True, "a", 1), (2, 1, True, "b", 1), (3, 1, False, "a", 1),
-                   (3, 1, True, "a", 2)]
+    # Made-up people: three ages, each held by several; every seventh line lacks its salary and is left out.
+    people = [(f"p{i:02}", 60 + i % 3, None if i % 7 == 0 else 11 * i) for i in range(1, 30)]
+    lines = ["name,age,job,salary", *(f" {name} ,{age},j,{'' if pay is None else pay}" for name, age, pay in people)]
+    spark_lines = spark.createDataFrame([("f.csv", i + 1, line) for i, line in enumerate(lines)],
+                                        "file_name string, line_no int, line string")
+    parse_people(spark_lines).createOrReplaceTempView("people")
+    people = [person for person in people if person[2] is not None]
+    summary = {r[0]: (r[1], r[2]) for r in spark.sql(PEOPLE_AGE_SUMMARY_QUERY).collect()}
+    assert summary == {age: (sum(pay for _, own, pay in people if own == age),
+                             sum(own == age for _, own, _ in people)) for age in (60, 61, 62)}
+    products = {r.name: r.product for r in spark.sql(PEOPLE_AGE_TIMES_SALARY_QUERY).collect()}
+    assert products == {name: age * pay for name, age, pay in people}
+
+
+def test_top_n_with_ties_nulls_and_repeated_rows(spark):
+    # Fewer rows than n, a tie at the cut, the same row many times, nulls as key and as value.
+    groups = {"short": [9], "tie": [4, 2, 4, 4, 8], "same": [5] * 6, None: [3, 1, 2, 0], "nulls": [None, 7, None, 6]}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v int").repartition(4)
+    got = top_n_per_group(df, ["k"], [F.desc_nulls_last("v")], 3).collect()
+    for key, values in groups.items():
+        ranked = sorted((r["rank"], r.v) for r in got if r.k == key)
+        best = sorted(values, key=lambda v: (v is None, -(v or 0)))[:3]
+        assert ranked == list(enumerate(best, start=1))
+
+
+def test_changelog_retracts_what_it_replaces(spark):
+    # Made-up occurrences; ``prior`` says how often the word was seen before.
+    seen = [(line, 1 + line % 2, word, line // 3) for line in range(9) for word in ["uvw"[line % 3]]]
+    df = spark.createDataFrame(seen, "line_id long, position int, word string, prior long")
+    got = changelog(df).collect()
+    assert sum(1 if r.is_add else -1 for r in got) == 3
+    assert {r.word: max(x["count"] for x in got if x.word == r.word) for r in got} == dict.fromkeys("uvw", 3)
+    assert sorted(r["count"] for r in got if not r.is_add) == [1, 1, 1, 2, 2, 2]
 
 
 # Made-up device readings for the test, one per micro-batch in this order

@@ -27,14 +27,14 @@ def test_parallel_sequence_stream_runs(spark):
     query.awaitTermination(60)
     query.stop()
     rows = spark.sql("SELECT instance, value FROM counters").collect()
-    assert all(1 <= r.value for r in rows)
+    assert rows and all(1 <= r.value for r in rows)
 
 
 def test_from_rows_and_preview(spark, capsys):
-    # Made-up rows for the test.
-    df = from_rows(spark, [(1, "Hadoop"), (2, "Spark")], "key int, value string")
-    preview(df, 5)
-    assert "Hadoop" in capsys.readouterr().out
+    # More rows than are shown, and a null.
+    preview(from_rows(spark, [(None, "row-0"), *((i, f"row-{i}") for i in range(1, 9))], "n int, label string"), 5)
+    shown = capsys.readouterr().out
+    assert "NULL" in shown and "row-4" in shown and "row-5" not in shown
 
 
 def test_sharded_text_round_trip_keeps_every_line(spark):
@@ -141,14 +141,14 @@ def test_text_line_stream_reads_arriving_files(spark, tmp_path):
     from rivulet.sources.text import stream_text_lines
     folder = tmp_path / "lines"
     folder.mkdir()
-    # Made-up lines for the test.
-    (folder / "a.txt").write_text("hello flink\nhello spark\n")
+    # Two lines alike, one empty, and no line break at the end.
+    (folder / "a.txt").write_text("7;on\n\n7;on\n")
     query = (stream_text_lines(spark, str(folder), max_files_per_trigger=1).writeStream
              .format("memory").queryName("arriving_lines")
              .option("checkpointLocation", str(tmp_path / "ckpt")).start())
     query.processAllAvailable()
-    (folder / "b.txt").write_text("hello again\n")
+    (folder / "b.txt").write_text("8;off")
     query.processAllAvailable()
     query.stop()
     got = sorted(r.value for r in spark.sql("SELECT value FROM arriving_lines").collect())
-    assert got == ["hello again", "hello flink", "hello spark"]
+    assert got == ["", "7;on", "7;on", "8;off"]
