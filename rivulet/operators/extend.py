@@ -184,3 +184,16 @@ def lookup_shipped(df: DataFrame, key_col: str, shipped_name: str, out_col: str,
             yield batch
 
     return df.mapInPandas(run, out_schema)
+
+
+def lookup_file(df: DataFrame, key_col: str, path: str, out_col: str, default: str = "",
+                max_bytes: int = SHIP_MAX_BYTES) -> DataFrame:
+    """Add ``out_col`` looked up by ``key_col`` in a ``key<TAB>value`` file or
+    folder with unique keys.  Up to ``max_bytes`` it is shipped to every worker;
+    a larger one is read in parallel and joined."""
+    if shipped_size(path) <= max_bytes:
+        return lookup_shipped(df, key_col, ship_file(df.sparkSession, path, max_bytes), out_col, default)
+    parts = F.split("value", "\t", 2)
+    table = (df.sparkSession.read.text(path).where("value <> ''")
+             .select(F.get(parts, F.lit(0)).alias(key_col), F.coalesce(F.get(parts, F.lit(1)), F.lit("")).alias(out_col)))
+    return df.join(table, key_col, "left").select(*df.columns, F.coalesce(out_col, F.lit(default)).alias(out_col))

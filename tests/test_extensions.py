@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import extend
 from rivulet.plans import extensions, readings, students, words
 from rivulet.plans.access_log import load_records, parse_records
 from rivulet.tables import read_table
@@ -114,3 +115,14 @@ def test_ship_file_refuses_oversized_files(spark, tmp_path):
     big.write_text("a\tb\n" * 100)
     with pytest.raises(ValueError):
         ship_file(spark, str(big), max_bytes=10)
+
+
+@pytest.mark.parametrize("max_bytes", [1000, 0])
+def test_file_lookup_shipped_or_joined(spark, scratch_dir, max_bytes):
+    # Made-up file: a value with a tab, an empty value, a line without a tab, an empty line.
+    with open(f"{scratch_dir}/owners.txt", "w", encoding="utf-8") as file:
+        file.write("a\tone\tmore\nb\t\nc\n\nd\tfour\n")
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "z"), (6, None)], "n int, k string")
+    got = extend.lookup_file(df, "k", f"{scratch_dir}/owners.txt", "owner", "nobody", max_bytes)
+    assert got.columns == ["n", "k", "owner"]
+    assert {r.n: r.owner for r in got.collect()} == {1: "one\tmore", 2: "one\tmore", 3: "", 4: "", 5: "nobody", 6: "nobody"}
