@@ -32,7 +32,7 @@ WORDS = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 #: Most words that are known before the corpus is read, and the longest of
 #: them in bytes; texts in the sample they come from.  They spare most words a
 #: join and never change the result.
-COMMON, COMMON_BYTES, SAMPLE = 700_000, 64, 30_000
+COMMON, COMMON_BYTES, SAMPLE = 300_000, 64, 20_000
 
 
 @lru_cache(maxsize=1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.storage import small_batches
-from rivulet.llm.text import mixed, pieces, utf8
+from rivulet.llm.text import mixed, pieces, utf8, with_field
 
 #: Bytes in an n-gram.
 GRAM = 4
@@ -130,13 +130,13 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text") -> DataFrame
     """
     small_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(filters)
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"),
+    rows = docs.select(F.struct("*").alias("doc"),
                        F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     schema = rows.select("doc", F.lit("").alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("share")).schema
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.value.names, UNDETERMINED], object)
-        for batch in pieces(batches):
+        for batch in pieces(with_field(batches, "doc", text)):
             shares = np.column_stack([model.value.shares(batch["text"]), np.zeros((batch.num_rows, 2))])
             letters = batch["letters"].to_numpy(zero_copy_only=False) & (len(names) > 1)
             best = np.where(letters, shares[:, :max(1, len(names) - 1)].argmax(1), len(names) - 1)

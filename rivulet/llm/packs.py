@@ -63,8 +63,10 @@ def pack(rows: DataFrame, values: str, name: str, common: pa.Array | None = None
         if known.value is not None:
             n_known = len(known.value)
             found = pc.index_in(distinct, value_set=known.value).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        new = np.flatnonzero(found < 0)
-        new = new[np.argsort(-times[new], kind="stable")]
+        # Frequent values get small places; the others are in order, which packs better.
+        new = pc.sort_indices(pa.table({"times": times, "value": distinct}),
+                              [("times", "descending"), ("value", "ascending")]).to_numpy().astype(np.int64)
+        new = new[found[new] < 0]
         found[new] = n_known + np.arange(len(new))
         sizes = np.concatenate(sizes)
         first = pa.array((np.minimum(np.arange(len(sizes) + 1), 1) * len(new)).astype(np.int32))

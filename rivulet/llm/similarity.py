@@ -48,7 +48,7 @@ BLOCK = 64
 SAMPLE, FREQUENT = 20_000, 5
 #: N-grams compared in one task; larger clusters are cut into chunks, and each
 #: pair of chunks is compared.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 #: Most rows of (document, cluster) that are broadcast.
 BROADCAST_ROWS = 2_000_000
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; bounds the memory of the array operations.
 PIECE_BYTES = 1 << 19
@@ -176,6 +177,14 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
+
+
+def with_field(batches: Iterator[pa.RecordBatch], struct: str, field: str) -> Iterator[pa.RecordBatch]:
+    """Add a field of a struct column as column ``text``, without a copy, so
+    Spark needs to send it only once."""
+    for batch in batches:
+        yield batch.append_column("text", pc.struct_field(batch[struct], [field]))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "key") -> Iterator[pa.Table]:

@@ -231,3 +231,26 @@ def test_preference_format(spark):
     row = preferences.format_preferences(pairs).first()
     assert row.prompt == "<|user|>\nhi<|end|>\n" and row.shared_turns == 1
     assert [tuple(s) for s in row.chosen] == [("<|assistant|>\n", False), ("yes<|end|>\n", True)]
+
+
+def test_whole_pipeline(spark, scratch_dir):
+    # Made-up corpus: clean texts of two sources, a copy, a leaked item, no text, no letters; a column named ``copy``.
+    item = prose(900, 30)
+    rows = [(i, prose(i, 50 + i), "a", "s" if i % 3 else "t", 0, "kept") for i in range(60)]
+    rows += [(60, rows[1][1], "a", "s", 0, "copy"), (61, item, "a", "s", 0, "leak"), (62, None, None, None, 0, None),
+             (63, "12 !", "a", "t", 0, "digits")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, copy string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([("x", item)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = queries.corpus(spark, scratch_dir) if left is docs else left
+        left = corpus_pipeline.saved(stage(spark, left, scratch_dir), name)
+        assert left.columns == docs.columns
+        ids = {r.doc_id for r in left.collect()}
+        # Before the mix, which repeats and leaves out documents, every clean one is there.
+        assert name != "decontamination" or ids == set(range(60))
+    assert ids and ids <= set(range(60))
+    assert {r.copy for r in left.collect()} == {"kept"}
+    files = corpus_pipeline.run(spark, scratch_dir)
+    assert files.agg(F.sum("docs")).first()[0] == left.count()
