@@ -8,7 +8,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from rivulet.plans import extensions
 from rivulet.streaming import refresh
+from rivulet.plans.students import parse_students
+from rivulet.tables import read_table
 from tests.oracle import assert_matches
 
 PARTS = 3
@@ -35,3 +38,9 @@ def parted_dir(small_dir, tmp_path_factory):
 @pytest.mark.parametrize("job, sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
 def test_job_streams_tables_of_several_files(spark, small_dir, parted_dir, job, sql):
     assert_matches(job(spark, parted_dir), sql, small_dir)
+
+
+def test_row_sink_gets_rows_of_several_files(spark, small_dir, parted_dir):
+    want = parse_students(read_table(spark, small_dir, "student_lines")).select("line_id", "id", "name", "age")
+    got = extensions.custom_row_sink(spark, parted_dir).select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
