@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rivulet.plans import extensions
-from rivulet.streaming import refresh
+from rivulet.streaming import flagship, refresh
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
 from tests.oracle import assert_matches
@@ -18,6 +18,7 @@ PARTS = 3
 
 JOBS = [
     (refresh.access_log_owner_refresh, refresh.ACCESS_LOG_OWNER_REFRESH_SQL),
+    (flagship.domain_traffic_corrections, flagship.DOMAIN_TRAFFIC_CORRECTIONS_SQL),
 ]
 
 
