@@ -1,12 +1,12 @@
 """A user-defined parallel stream source and a user-defined row sink.
 
-``TableStreamSource`` serves a Parquet table as a stream in ranges of row
-positions.  Its lifecycle maps onto the Python data source API: the reader
+``TableStreamSource`` serves a Parquet table (a file, or a folder of them) as a
+stream in ranges of row positions.  Its lifecycle maps onto the Python data source API: the reader
 is created (open), ``latestOffset``/``partitions``/``read`` produce data
 (run), ``stop`` ends it (cancel) and ``commit`` releases what a finished
 batch held (close).  Each micro-batch is split into partitions read in
-parallel by the executors, each opening the file and reading only its own
-row groups' slice.
+parallel by the executors, each opening the files that its range lies in and
+reading only its own row groups' slice.
 
 ``RowSink`` is a ``foreach`` writer with ``open``/``process``/``close``:
 each (partition, epoch) writes one JSON-lines file whose name is derived
@@ -30,9 +30,16 @@ def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), uri
 
 
-def _open_parquet(uri: str) -> pq.ParquetFile:
+def _table_files(uri: str) -> list[tuple[str, int]]:
+    """The table's files and their numbers of rows.  Later files come last, so
+    rows keep their positions when a folder gets new files."""
     filesystem, path = _filesystem(uri)
-    return pq.ParquetFile(filesystem.open_input_file(path))
+    found = [filesystem.get_file_info(path)]
+    if found[0].type == pafs.FileType.Directory:
+        found = [f for f in filesystem.get_file_info(pafs.FileSelector(path))
+                 if f.type == pafs.FileType.File and not f.base_name.startswith(("_", "."))]
+    found.sort(key=lambda f: (f.mtime_ns or 0, f.path))
+    return [(f.path, pq.read_metadata(f.path, filesystem=filesystem).num_rows) for f in found]
 
 
 class RangePartition(InputPartition):
@@ -47,7 +54,8 @@ class TableStreamReader(DataSourceStreamReader):
         self.path = path
         self.schema = schema
         self.num_partitions = partitions
-        self.total = _open_parquet(path).metadata.num_rows
+        self.files = _table_files(path)
+        self.total = sum(rows for _, rows in self.files)
         self.stopped = False
 
     def initialOffset(self) -> dict:
@@ -65,18 +73,23 @@ class TableStreamReader(DataSourceStreamReader):
         """The partition's rows as Arrow record batches, read row group by
         row group (only the groups overlapping the partition's range)."""
         names = self.schema.fieldNames()
-        source = _open_parquet(self.path)
+        filesystem, _ = _filesystem(self.path)
         position = 0
-        for group in range(source.num_row_groups):
-            size = source.metadata.row_group(group).num_rows
-            first, last = position, position + size
-            position = last
-            if last <= partition.start or first >= partition.end:
+        for path, rows in self.files:
+            if position + rows <= partition.start or position >= partition.end:
+                position += rows
                 continue
-            table = source.read_row_group(group, columns=names)
-            lo = max(partition.start, first) - first
-            hi = min(partition.end, last) - first
-            yield from table.slice(lo, hi - lo).to_batches()
+            source = pq.ParquetFile(filesystem.open_input_file(path))
+            for group in range(source.num_row_groups):
+                size = source.metadata.row_group(group).num_rows
+                first, last = position, position + size
+                position = last
+                if last <= partition.start or first >= partition.end:
+                    continue
+                table = source.read_row_group(group, columns=names)
+                lo = max(partition.start, first) - first
+                hi = min(partition.end, last) - first
+                yield from table.slice(lo, hi - lo).to_batches()
 
     def commit(self, end: dict) -> None:
         """Nothing is held between batches; offsets live in the checkpoint."""

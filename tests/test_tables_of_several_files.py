@@ -45,3 +45,9 @@ def test_row_sink_gets_rows_of_several_files(spark, small_dir, parted_dir):
     want = parse_students(read_table(spark, small_dir, "student_lines")).select("line_id", "id", "name", "age")
     got = extensions.custom_row_sink(spark, parted_dir).select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_source_reads_several_files(spark, small_dir, parted_dir):
+    want = read_table(spark, small_dir, "keyed_readings")
+    got = extensions.custom_stream_source(spark, parted_dir, partitions=4)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
