@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import extensions
+from rivulet.plans import extensions, traffic
 from rivulet.streaming import flagship, refresh
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
@@ -19,6 +19,7 @@ PARTS = 3
 JOBS = [
     (refresh.access_log_owner_refresh, refresh.ACCESS_LOG_OWNER_REFRESH_SQL),
     (flagship.domain_traffic_corrections, flagship.DOMAIN_TRAFFIC_CORRECTIONS_SQL),
+    (flagship.domain_traffic_per_minute_stream, traffic.DOMAIN_TRAFFIC_PER_MINUTE_SQL),
 ]
 
 
