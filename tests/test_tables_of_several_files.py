@@ -20,6 +20,7 @@ JOBS = [
     (refresh.access_log_owner_refresh, refresh.ACCESS_LOG_OWNER_REFRESH_SQL),
     (flagship.domain_traffic_corrections, flagship.DOMAIN_TRAFFIC_CORRECTIONS_SQL),
     (flagship.domain_traffic_per_minute_stream, traffic.DOMAIN_TRAFFIC_PER_MINUTE_SQL),
+    (flagship.domain_traffic_documents_stream, traffic.DOMAIN_TRAFFIC_DOCUMENTS_SQL),
 ]
 
 
