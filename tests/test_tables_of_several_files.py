@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rivulet.plans import extensions, traffic
-from rivulet.streaming import flagship, refresh, sliding
+from rivulet.streaming import flagship, jobs, refresh, sliding
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
 from tests.oracle import assert_matches
@@ -22,6 +22,7 @@ JOBS = [
     (flagship.domain_traffic_per_minute_stream, traffic.DOMAIN_TRAFFIC_PER_MINUTE_SQL),
     (flagship.domain_traffic_documents_stream, traffic.DOMAIN_TRAFFIC_DOCUMENTS_SQL),
     (sliding.domain_traffic_sliding_stream, sliding.DOMAIN_TRAFFIC_SLIDING_STREAM_SQL),
+    (jobs.keyed_average_pending, jobs.KEYED_AVERAGE_PENDING_SQL),
 ]
 
 
