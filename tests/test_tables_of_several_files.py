@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import extensions, traffic
+from rivulet.plans import extensions, readings, traffic
 from rivulet.streaming import flagship, jobs, refresh, sliding
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
@@ -23,6 +23,7 @@ JOBS = [
     (flagship.domain_traffic_documents_stream, traffic.DOMAIN_TRAFFIC_DOCUMENTS_SQL),
     (sliding.domain_traffic_sliding_stream, sliding.DOMAIN_TRAFFIC_SLIDING_STREAM_SQL),
     (jobs.keyed_average_pending, jobs.KEYED_AVERAGE_PENDING_SQL),
+    (jobs.run_keyed_count_average, readings.KEYED_COUNT_AVERAGE_SQL),
 ]
 
 
