@@ -24,6 +24,7 @@ JOBS = [
     (sliding.domain_traffic_sliding_stream, sliding.DOMAIN_TRAFFIC_SLIDING_STREAM_SQL),
     (jobs.keyed_average_pending, jobs.KEYED_AVERAGE_PENDING_SQL),
     (jobs.run_keyed_count_average, readings.KEYED_COUNT_AVERAGE_SQL),
+    (jobs.run_keyed_running_sum, readings.KEYED_RUNNING_SUM_SQL),
 ]
 
 
