@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import extensions, readings, traffic
+from rivulet.plans import extensions, readings, topic_io, traffic
 from rivulet.streaming import flagship, jobs, refresh, sliding
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
@@ -25,6 +25,7 @@ JOBS = [
     (jobs.keyed_average_pending, jobs.KEYED_AVERAGE_PENDING_SQL),
     (jobs.run_keyed_count_average, readings.KEYED_COUNT_AVERAGE_SQL),
     (jobs.run_keyed_running_sum, readings.KEYED_RUNNING_SUM_SQL),
+    (topic_io.log_lines_to_topic, topic_io.LOG_LINES_TO_TOPIC_SQL),
 ]
 
 
