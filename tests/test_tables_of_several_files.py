@@ -26,6 +26,7 @@ JOBS = [
     (jobs.run_keyed_count_average, readings.KEYED_COUNT_AVERAGE_SQL),
     (jobs.run_keyed_running_sum, readings.KEYED_RUNNING_SUM_SQL),
     (topic_io.log_lines_to_topic, topic_io.LOG_LINES_TO_TOPIC_SQL),
+    (topic_io.log_minute_buckets, topic_io.LOG_MINUTE_BUCKETS_SQL),
 ]
 
 
