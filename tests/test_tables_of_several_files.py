@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import extensions, readings, topic_io, traffic
+from rivulet.plans import extensions, people, readings, topic_io, traffic
 from rivulet.streaming import flagship, jobs, refresh, sliding
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
@@ -27,6 +27,7 @@ JOBS = [
     (jobs.run_keyed_running_sum, readings.KEYED_RUNNING_SUM_SQL),
     (topic_io.log_lines_to_topic, topic_io.LOG_LINES_TO_TOPIC_SQL),
     (topic_io.log_minute_buckets, topic_io.LOG_MINUTE_BUCKETS_SQL),
+    (people.people_stream_append, people.PEOPLE_STREAM_APPEND_SQL),
 ]
 
 
