@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rivulet.plans import extensions, people, readings, topic_io, traffic
-from rivulet.streaming import flagship, jobs, refresh, sliding
+from rivulet.streaming import flagship, jobs, profiles, refresh, sliding
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
 from tests.oracle import assert_matches
@@ -28,6 +28,7 @@ JOBS = [
     (topic_io.log_lines_to_topic, topic_io.LOG_LINES_TO_TOPIC_SQL),
     (topic_io.log_minute_buckets, topic_io.LOG_MINUTE_BUCKETS_SQL),
     (people.people_stream_append, people.PEOPLE_STREAM_APPEND_SQL),
+    (profiles.reading_window_profile, profiles.READING_WINDOW_PROFILE_SQL),
 ]
 
 
