@@ -11,6 +11,9 @@ cannot express.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -141,14 +144,32 @@ def shipped_size(path: str) -> int:
     return sum(e.size or 0 for e in entries if e.type == pafs.FileType.File)
 
 
+def _as_one_file(folder: str) -> str:
+    """Join the text files of a local folder into one new file."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+    joined = os.path.join(tempfile.mkdtemp(prefix="rivulet-ship-"), f"{uuid.uuid4().hex}.txt")
+    with open(joined, "wb") as out:
+        for info in sorted(filesystem.get_file_info(pafs.FileSelector(base)), key=lambda f: f.path):
+            if info.type == pafs.FileType.File and not info.base_name.startswith((".", "_")):
+                with filesystem.open_input_stream(info.path) as part:
+                    shutil.copyfileobj(part, out)
+                out.write(b"\n")
+    return joined
+
+
 def ship_file(spark: SparkSession, path: str, max_bytes: int = SHIP_MAX_BYTES) -> str:
-    """Send a file or folder (local path or a shared file system URI) to
-    every worker, after checking its size against ``max_bytes`` (a copy
+    """Send a text file or a folder of them (local path or a shared file system
+    URI) to every worker, after checking its size against ``max_bytes`` (a copy
     lands on every executor); returns its name there."""
     size = shipped_size(path)
     if size > max_bytes:
         raise ValueError(f"{path} holds {size} bytes, more than {max_bytes} to ship to "
                          "every worker; join it as a table instead")
+    if os.path.isdir(path.removeprefix("file://")):
+        # Clusters refuse local folders.
+        path = _as_one_file(path)
     spark.sparkContext.addFile(path, recursive=True)
     return path.rstrip("/").rsplit("/", 1)[-1]
 

@@ -117,6 +117,16 @@ def test_ship_file_refuses_oversized_files(spark, tmp_path):
         ship_file(spark, str(big), max_bytes=10)
 
 
+def test_folder_is_shipped_as_one_file(spark, scratch_dir):
+    # Made-up folder: two parts, the first without a last line break, and a marker file.
+    for name, text in [("part-0", "a\tone"), ("part-1", "b\ttwo\n"), ("_SUCCESS", "")]:
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    shipped = extend.ship_file(spark, f"file://{scratch_dir}")
+    with open(extend.SparkFiles.get(shipped), encoding="utf-8") as file:
+        assert file.read().split() == ["a", "one", "b", "two"]
+
+
 @pytest.mark.parametrize("max_bytes", [1000, 0])
 def test_file_lookup_shipped_or_joined(spark, scratch_dir, max_bytes):
     # Made-up file: a value with a tab, an empty value, a line without a tab, an empty line.
