@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import extensions, people, readings, topic_io, traffic, words
+from rivulet.plans import extensions, people, readings, students, topic_io, traffic, words
 from rivulet.streaming import flagship, jobs, profiles, refresh, sliding
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
@@ -30,6 +30,7 @@ JOBS = [
     (people.people_stream_append, people.PEOPLE_STREAM_APPEND_SQL),
     (profiles.reading_window_profile, profiles.READING_WINDOW_PROFILE_SQL),
     (jobs.run_running_word_count, words.RUNNING_WORD_COUNT_SQL),
+    (jobs.run_students_upsert, students.STUDENTS_UPSERT_BY_ID_SQL),
 ]
 
 
