@@ -31,6 +31,7 @@ JOBS = [
     (profiles.reading_window_profile, profiles.READING_WINDOW_PROFILE_SQL),
     (jobs.run_running_word_count, words.RUNNING_WORD_COUNT_SQL),
     (jobs.run_students_upsert, students.STUDENTS_UPSERT_BY_ID_SQL),
+    (jobs.run_students_to_cells, students.STUDENTS_TO_CELLS_SQL),
 ]
 
 
