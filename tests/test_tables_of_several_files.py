@@ -33,6 +33,7 @@ JOBS = [
     (jobs.run_students_upsert, students.STUDENTS_UPSERT_BY_ID_SQL),
     (jobs.run_students_to_cells, students.STUDENTS_TO_CELLS_SQL),
     (topic_io.topic_read_from_timestamp, topic_io.TOPIC_READ_FROM_TIMESTAMP_SQL),
+    (jobs.run_word_count_changelog, words.WORD_COUNT_CHANGELOG_SQL),
 ]
 
 
