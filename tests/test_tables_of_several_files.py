@@ -10,6 +10,7 @@ import pytest
 
 from rivulet.plans import extensions, people, readings, students, topic_io, traffic, words
 from rivulet.streaming import flagship, jobs, profiles, refresh, sliding
+from rivulet.streaming import words as stream_words
 from rivulet.plans.students import parse_students
 from rivulet.tables import read_table
 from tests.oracle import assert_matches
@@ -34,6 +35,7 @@ JOBS = [
     (jobs.run_students_to_cells, students.STUDENTS_TO_CELLS_SQL),
     (topic_io.topic_read_from_timestamp, topic_io.TOPIC_READ_FROM_TIMESTAMP_SQL),
     (jobs.run_word_count_changelog, words.WORD_COUNT_CHANGELOG_SQL),
+    (stream_words.run_word_count_tumbling, words.WORD_COUNT_TUMBLING_SQL),
 ]
 
 
