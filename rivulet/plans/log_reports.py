@@ -9,11 +9,11 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.relational import top_n_per_group
-from rivulet.operators.windows import shift, sliding_starts, tumbling_start
+from rivulet.operators.windows import shift, tumbling_start
 from rivulet.plans.access_log import (
     decode_records,
     is_parsed,
@@ -181,21 +181,33 @@ def domain_traffic_sliding(spark: SparkSession, base_dir: str, size_minutes: int
                            slide_minutes: int = 1) -> DataFrame:
     """Traffic and rows per domain in event-time windows of ``size_minutes``
     starting every ``slide_minutes`` (all valid rows), for smoother trends
-    than tumbling minutes.  Each row lands in ``size / slide`` windows; it is
-    expanded after a pre-aggregation per (domain, slide), so the expansion
-    multiplies slide totals, not log rows."""
+    than tumbling minutes.
+
+    Rows are first summed per domain and slide.  Each window is then put
+    together at the earliest slide in it that has rows, from the slides that
+    follow, so no task holds the ``size / slide`` times as many windows."""
     valid = valid_rows(load_records(spark, base_dir))
     per_slide = (valid.groupBy("domain",
                                tumbling_start(F.col("event_ts"), 60 * slide_minutes).alias("slide"))
                  .agg(F.sum("traffic").alias("traffic"), F.count("*").alias("rows")))
-    starts = sliding_starts(F.col("slide"), 60 * size_minutes, 60 * slide_minutes)
-    expanded = per_slide.select("domain", F.explode(starts).alias("window_start"),
-                                "traffic", "rows")
-    return (expanded.groupBy("domain", "window_start")
-            .agg(F.sum("traffic").alias("traffic"), F.sum("rows").alias("rows"))
-            .select("domain", "window_start",
-                    shift(F.col("window_start"), 60 * size_minutes).alias("window_end"),
-                    "traffic", "rows"))
+    at = F.unix_micros("slide")
+    step, count = 60_000_000 * slide_minutes, round(size_minutes / slide_minutes)
+    slides = Window.partitionBy("domain").orderBy(at)
+    gap = at - F.lag(at).over(slides)
+
+    def starting_before(k: int) -> Column:
+        """The window that starts ``k`` slides earlier, if no row is in between."""
+        covered = slides.rangeBetween(0, step * (count - 1 - k))
+        return F.when(gap.isNull() | (gap > step * k), F.struct(
+            shift(F.col("slide"), -60 * slide_minutes * k).alias("window_start"),
+            F.sum("traffic").over(covered).alias("traffic"), F.sum("rows").over(covered).alias("rows")))
+
+    windows = F.array_compact(F.array(*[starting_before(k) for k in range(count)]))
+    return (per_slide.select("domain", windows.alias("windows"))
+            .select("domain", F.explode("windows").alias("window"))
+            .select("domain", "window.window_start",
+                    shift(F.col("window.window_start"), 60 * size_minutes).alias("window_end"),
+                    "window.traffic", "window.rows"))
 
 
 def quarantine_share_per_partition(spark: SparkSession, base_dir: str) -> DataFrame:

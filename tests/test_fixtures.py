@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import split_fields, tokens
 from rivulet.operators.relational import top_n_per_group
+from rivulet.plans.log_reports import domain_traffic_sliding
 from rivulet.plans.people import PEOPLE_AGE_SUMMARY_QUERY, PEOPLE_AGE_TIMES_SALARY_QUERY, parse_people
 from rivulet.plans.traffic import aggregate_minutes, mark_late_rows, to_documents
 from rivulet.plans.words import changelog
@@ -156,3 +157,22 @@ def test_merging_students_twice_changes_nothing(spark):
     rows = sorted(map(tuple, once.collect()))
     assert rows == [(1, "Ann", 21, 3), (2, "Bo", 30, 2)]
     assert sorted(map(tuple, twice.collect())) == rows
+
+
+def test_sliding_windows_are_made_once_from_slide_totals(spark, tmp_path):
+    # Made-up lines with gaps shorter and longer than a window.
+    minutes = {"a": [0, 0, 2, 3, 5, 11, 30], "b": [4]}
+    lines = [_line("E", f"2024-01-01 00:{minute:02d}:30", domain, 1 + minute)
+             for domain, at in minutes.items() for minute in at]
+    _records(spark, lines).write.parquet(str(tmp_path / "log_records.parquet"))
+    got = domain_traffic_sliding(spark, str(tmp_path), size_minutes=6, slide_minutes=2)
+    first = dt.datetime(2024, 1, 1)
+    want = {(domain, first + dt.timedelta(minutes=start), first + dt.timedelta(minutes=start + 6), sum(inside), len(inside))
+            for domain, at in minutes.items() for start in range(-6, 32, 2)
+            if (inside := [1 + minute for minute in at if start <= minute < start + 6])}
+    rows = got.selectExpr("domain", "cast(window_start as timestamp_ntz)", "cast(window_end as timestamp_ntz)",
+                          "traffic", "rows").collect()
+    assert len(rows) == len(want) and set(map(tuple, rows)) == want
+    # No aggregation holds the windows, of which there are many more than slides.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
