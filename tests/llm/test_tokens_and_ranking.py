@@ -56,6 +56,12 @@ def test_words_encode_like_whole_texts(docs, tokenizer, limits, monkeypatch):
         assert list(np.frombuffer(got[i].ids, "<u4")) == ids and got[i].text == (text or "")
 
 
+def test_words_are_shuffled_before_whole_packs(docs):
+    # Only packs are left to shuffle; files of single words don't add to theirs.
+    plan = bpe.encode(docs, BYTES)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Repartition" not in plan
+
+
 def test_decoding_ids_that_are_no_text(spark, tokenizer):
     half = tokenizer.encode("漢").ids[:1]
     rows = spark.createDataFrame([(1, struct.pack("<I", *half)), (2, None), (3, struct.pack("<I", 50256))], "id long, ids binary")
