@@ -176,6 +176,14 @@ def test_encoding_by_parts_gives_the_same_ids():
     assert parts == whole
 
 
+def test_links_do_not_depend_on_how_many_holders_are_counted_at_once(monkeypatch):
+    random = np.random.default_rng(1)
+    sets = [np.unique(random.integers(0, 60, 50).astype(np.uint64) + np.uint64(40 * (i % 3))) for i in range(60)]
+    links = list(similarity.linked(sets, 50))
+    monkeypatch.setattr(similarity, "AT_ONCE", 7)
+    assert links and list(similarity.linked(sets, 50)) == links
+
+
 def test_repeated_lines(docs):
     got = {r.id: r.kept for r in lines.delete_repeated_lines(docs).collect()}
     assert got[13] == "a\nb\nc\nd" and got[14] == "x" and got[6] == "" and got[2] != ""
