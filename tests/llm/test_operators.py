@@ -176,6 +176,16 @@ def test_encoding_by_parts_gives_the_same_ids():
     assert parts == whole
 
 
+def test_encoder_keeps_the_words_it_has_just_met(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read(), 1, True)
+    first = list(encoder.encode(["oak elm Ash, fir"]))
+    assert list(encoder.encode(["fir yew oak"])) == list(encoder.encode(["fir\tyew  oak "]))
+    assert {b"fir", b"yew", b"oak"} <= set(encoder.words) and b"elm" not in encoder.words
+    assert list(encoder.encode(["oak elm Ash, fir"])) == first
+
+
 def test_links_do_not_depend_on_how_many_holders_are_counted_at_once(monkeypatch):
     random = np.random.default_rng(1)
     sets = [np.unique(random.integers(0, 60, 50).astype(np.uint64) + np.uint64(40 * (i % 3))) for i in range(60)]
