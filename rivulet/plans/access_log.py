domain_traffic_sliding_stream: read and parse each batch once

Symptom: Each micro-batch of topic records was scanned three times, and the raw records were shuffled each time.
Evidence: For 2.6 million records the job read 13,655,801 rows, 7.9 million of them log records; one scan only served to count partitions, another to work out the offsets taken.
Fix: Records are parsed where they are read. One cached table of the parsed rows and all offsets gives both the rows to count and the offsets taken. The other streams on this base that take topic records share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1232 -> 1146 s, shuffle 10.33 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 7.02 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1344 -> 940 MB; at 6 GB of input CPU 5640 -> 4714 s, shuffle 59.27 -> 32.77 GB, spill 6.31 -> 4.18 GB, read 48.79 -> 42.52 GB, longest task 53 -> 47 s, peak JVM execution memory of a task 7390 -> 4563 MB; with hot keys, at 1 GB of input CPU 1278 -> 1113 s, shuffle 10.33 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 7.03 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1310 -> 940 MB.

@@ -100,14 +100,22 @@ def quarantine_records(records: DataFrame) -> DataFrame:
 
 
 def valid_rows(records: DataFrame, dedupe: bool = True,
-               extra: tuple[str, ...] = ()) -> DataFrame:
+               extra: tuple[str, ...] = (), others: bool = False) -> DataFrame:
     """Valid rows: parsed, level exactly ``E``, usable event time.
 
     Filtering happens before de-duplication, so only valid rows are shuffled
     (copies are identical, so either both pass or neither does).
+
+    With ``others`` every other record stays as a row that has only its
+    coordinates: for streams, which keep account of all records they took.
     """
-    kept = keep_where(decode_records(records), F.col("reason").isNull(),
-                      [*VALID_COLUMNS, *extra])
+    decoded, valid, columns = decode_records(records), F.col("reason").isNull(), [*VALID_COLUMNS, *extra]
+    if others:
+        fields = F.struct(*[F.col(c) for c in columns if c not in COORDINATES])
+        kept = (decoded.select(*COORDINATES, F.when(valid, fields).alias("_fields"))
+                .select(*COORDINATES, "_fields.*"))
+    else:
+        kept = keep_where(decoded, valid, columns)
     return kept.distinct() if dedupe else kept
 
 

@@ -73,7 +73,7 @@ class DomainTrafficStream(ExactWindowStream):
         return f"{self.root}/late"
 
     def rows(self, records: DataFrame) -> DataFrame:
-        return valid_rows(records, dedupe=False)
+        return valid_rows(records, dedupe=False, others=True)
 
     def partial(self, counted: DataFrame) -> DataFrame:
         key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])

@@ -61,7 +61,7 @@ class SlidingTrafficStream(ExactWindowStream):
         return start, shift(start, self.window_seconds)
 
     def rows(self, records: DataFrame) -> DataFrame:
-        return valid_rows(records, dedupe=False)
+        return valid_rows(records, dedupe=False, others=True)
 
     def partial(self, counted: DataFrame) -> DataFrame:
         own = shift(F.col("window_start"), self.slide_seconds)

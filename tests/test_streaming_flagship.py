@@ -4,15 +4,21 @@ batch leaves its outputs unchanged."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from rivulet.plans.traffic import domain_traffic_per_minute, to_documents
 from rivulet.sources.topic import read_topic_stream
+from rivulet.streaming.deliveries import RANGES
 from rivulet.streaming.flagship import DomainTrafficStream
+from rivulet.streaming.sliding import SlidingTrafficStream
+from rivulet.tables import LOG_RECORDS
 from tests.streaming_support import stage_chunks
 
 ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -150,3 +156,39 @@ def test_stream_on_odd_tables(spark, odd_dir):
     job = _run(spark, folder, root, 1)
     job.flush()
     assert _rows(job.results()) == _rows(domain_traffic_per_minute(spark, odd_dir))
+
+
+@pytest.mark.parametrize("stream", [DomainTrafficStream, SlidingTrafficStream])
+def test_a_batch_reads_each_record_once(spark, small_dir, scratch_dir, stream):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(offset):
+        read.add(1)
+        return offset
+
+    records = spark.read.parquet(os.path.join(small_dir, "log_records.parquet"))
+    stream(spark, scratch_dir).process_batch(
+        records.withColumn("offset", F.udf(counted, "long")("offset")), 0)
+    assert read.value == records.count()
+
+
+def test_records_that_do_not_count_are_remembered_too(spark, scratch_dir):
+    # Log lines made up for this test, some of them broken on purpose.
+    def record(offset, value, partition=0):
+        return ("edge", partition, offset, dt.datetime(2024, 5, 1, 12, 0, 5), 0, None, value)
+
+    def line(domain, traffic, level=b"E", time=b"2024-05-01 12:00:01"):
+        return b"\t".join([b"tag", b"cn", level, time, b"10.0.0.1", domain, traffic, b""])
+
+    first = [record(0, line(b"a.example", b"5")), record(0, line(b"a.example", b"5")),
+             record(1, None), record(2, b"\xff\xfe"), record(3, line(b"a.example", b"7", b"I")),
+             record(4, line(b"a.example", b"7", time=b"-")), record(5, b""), record(6, line(b"", b"1")),
+             record(None, line(b"a.example", b"9")), record(0, line(b"a.example", b"2"), partition=None)]
+    second = [*first, record(7, line(b"a.example", b"20")), record(9, line(b"b.example", b"x"))]
+    job = DomainTrafficStream(spark, scratch_dir)
+    for batch_id, records in enumerate((first, second, [])):
+        job.process_batch(spark.createDataFrame(records, LOG_RECORDS), batch_id)
+    job.flush()
+    assert _rows(job.results().select("domain", "traffic")) == [("", 1), ("a.example", 27)]
+    seen = job._read_state(2, "seen", RANGES).where("first IS NOT NULL")
+    assert {tuple(r) for r in seen.collect()} == {("edge", 0, 0, 7), ("edge", 0, 9, 9), ("edge", None, 0, 0)}
