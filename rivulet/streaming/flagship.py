domain_traffic_documents: sum new rows and open windows together

Symptom: Each micro-batch's traffic was summed per window and domain, then shuffled again and summed a second time with the windows still open.
Evidence: The plan had two full aggregations in a row. With nearly one sum for every domain and minute, the second shuffle moved 787,415 rows that were already summed.
Fix: New rows join the open windows first and one aggregation sums both, for the sliding totals as well. The repeated scans of the log were removed in the change before this one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 842 -> 695 s, shuffle 7.05 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 8.17 GB, longest task 7 -> 20 s, peak JVM execution memory of a task 1310 -> 579 MB; at 6 GB of input CPU 3302 -> 2785 s, shuffle 41.80 -> 13.99 GB, spill 1.32 -> 0.00 GB, read 58.03 -> 49.03 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 7156 -> 872 MB; with hot keys, at 1 GB of input CPU 808 -> 781 s, shuffle 7.05 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 8.20 GB, longest task 7 -> 18 s, peak JVM execution memory of a task 1310 -> 579 MB.

@@ -76,10 +76,9 @@ class DomainTrafficStream(ExactWindowStream):
         return valid_rows(records, dedupe=False, others=True)
 
     def partial(self, counted: DataFrame) -> DataFrame:
-        key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-        return (counted.groupBy("window_start", "window_end", "domain")
-                .agg(F.sum("traffic").alias("traffic"), F.max(key).alias("last_key"),
-                     F.max_by(F.unix_millis("event_ts"), key).alias("time_ms")))
+        return counted.select("window_start", "window_end", "domain", "traffic",
+                              F.struct(*ARRIVAL_ORDER).alias("last_key"),
+                              F.unix_millis("event_ts").alias("time_ms"))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return (partials.groupBy("window_start", "window_end", "domain")

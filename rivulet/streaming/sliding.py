@@ -66,8 +66,8 @@ class SlidingTrafficStream(ExactWindowStream):
     def partial(self, counted: DataFrame) -> DataFrame:
         own = shift(F.col("window_start"), self.slide_seconds)
         still_open = shift(tumbling_start(F.col("watermark"), self.slide_seconds), self.slide_seconds)
-        return self.merge(counted.withColumn("first_end", F.greatest(own, still_open))
-                          .withColumn("rows", F.lit(1).cast("long")))
+        return (counted.withColumn("first_end", F.greatest(own, still_open))
+                .withColumn("rows", F.lit(1).cast("long")))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return (partials.groupBy("window_start", "window_end", "first_end", "domain")

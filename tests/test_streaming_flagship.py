@@ -192,3 +192,16 @@ def test_records_that_do_not_count_are_remembered_too(spark, scratch_dir):
     assert _rows(job.results().select("domain", "traffic")) == [("", 1), ("a.example", 27)]
     seen = job._read_state(2, "seen", RANGES).where("first IS NOT NULL")
     assert {tuple(r) for r in seen.collect()} == {("edge", 0, 0, 7), ("edge", 0, 9, 9), ("edge", None, 0, 0)}
+
+
+@pytest.mark.parametrize("stream", [DomainTrafficStream, SlidingTrafficStream])
+def test_new_rows_join_open_windows_in_one_aggregation(spark, scratch_dir, stream):
+    job, time = stream(spark, scratch_dir), dt.datetime(2024, 5, 1, 12)
+    counted = spark.createDataFrame(
+        [("edge", 0, 1, time, time, "a.example", 5, time, time, None)],
+        "topic string, partition int, offset long, arrival_ts timestamp, event_ts timestamp, domain string,"
+        "traffic long, window_start timestamp, window_end timestamp, watermark timestamp")
+    columns = job.open_schema.fieldNames()
+    merged = job.merge(spark.createDataFrame([], job.open_schema).unionByName(job.partial(counted).select(*columns)))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    assert [(r.domain, r.traffic) for r in merged.collect()] == [("a.example", 5)]
