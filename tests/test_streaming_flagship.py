@@ -18,7 +18,7 @@ from rivulet.sources.topic import read_topic_stream
 from rivulet.streaming.deliveries import RANGES
 from rivulet.streaming.flagship import DomainTrafficStream
 from rivulet.streaming.sliding import SlidingTrafficStream
-from rivulet.tables import LOG_RECORDS
+from rivulet.tables import LOG_RECORDS, read_table
 from tests.streaming_support import stage_chunks
 
 ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -205,3 +205,19 @@ def test_new_rows_join_open_windows_in_one_aggregation(spark, scratch_dir, strea
     merged = job.merge(spark.createDataFrame([], job.open_schema).unionByName(job.partial(counted).select(*columns)))
     assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
     assert [(r.domain, r.traffic) for r in merged.collect()] == [("a.example", 5)]
+
+
+def test_watermark_is_found_once_for_all_writes_of_a_batch(spark, small_dir, scratch_dir):
+    plans = []
+
+    class Watched(DomainTrafficStream):
+        def _write_state(self, df, batch_id, part):
+            plans.append(df._jdf.queryExecution().analyzed().toString())
+            super()._write_state(df, batch_id, part)
+
+        def emit(self, closed, late, batch_id):
+            plans.append(closed._jdf.queryExecution().analyzed().toString())
+            super().emit(closed, late, batch_id)
+
+    Watched(spark, scratch_dir).process_batch(read_table(spark, small_dir, "log_records"), 0)
+    assert len(plans) == 4 and not any("scalar-subquery" in plan for plan in plans)
